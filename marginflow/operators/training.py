@@ -257,7 +257,7 @@ def _spark_evaluate(samples: DataFrame, classes: dict[int, np.ndarray]):
 
 TABLE_MODEL_SCHEMA = (
     "feed_id long, n long, classes array<int>, coef array<array<double>>, "
-    "intercept array<double>, objective double, n_iter int, status string")
+    "intercept array<double>, objective double, row_objective array<double>, n_iter int, status string")
 
 
 def fit_table(samples: DataFrame, settings: DataFrame, spec: ModelSpec) -> DataFrame:
@@ -297,8 +297,10 @@ def fit_table(samples: DataFrame, settings: DataFrame, spec: ModelSpec) -> DataF
         probs = [solved[(fid, i)] for i in range(count)]
         coef, icpt, objective = weight_rows(probs, width)
         status = STATUS_OK if all(p.converged for p in probs) else STATUS_NOT_CONVERGED
+        per_row = ([objective] * coef.shape[0] if probs[0].loss == MULTINOMIAL
+                   else [float(p.objective) for p in probs])
         rows.append((fid, sizes[fid], [int(v) for v in classes[fid]], coef.tolist(),
-                     icpt.tolist(), objective, max(p.n_iter for p in probs), status))
+                     icpt.tolist(), objective, per_row, max(p.n_iter for p in probs), status))
     return spark.createDataFrame(rows, TABLE_MODEL_SCHEMA)
 
 
@@ -306,8 +308,9 @@ def table_weight_rows(models: DataFrame) -> DataFrame:
     """One row per feed model and weight row: class_label, coef, intercept, objective of the row."""
     return models.select(
         "feed_id", "classes",
-        F.posexplode(F.arrays_zip("coef", "intercept")).alias("row", "w")).select(
+        F.posexplode(F.arrays_zip("coef", "intercept", "row_objective")).alias("row", "w")).select(
         "feed_id",
         F.when(F.size("classes") == 2, F.element_at("classes", 2))
          .otherwise(F.element_at("classes", F.col("row") + 1)).alias("class_label"),
-        F.col("w.coef").alias("coef"), F.col("w.intercept").alias("intercept"))
+        F.col("w.coef").alias("coef"), F.col("w.intercept").alias("intercept"),
+        F.col("w.row_objective").alias("objective"))
