@@ -152,3 +152,89 @@ def newton_direction(g: np.ndarray, h: np.ndarray, free_shift: np.ndarray | None
         return np.linalg.solve(a, -g)
     except np.linalg.LinAlgError:
         return np.linalg.lstsq(a, -g, rcond=None)[0]
+
+
+def line_slope(loss: str, z: np.ndarray, y: np.ndarray, theta: np.ndarray, d: np.ndarray,
+               positive: int, n_classes: int, smooth: float):
+    """A function of alpha: the derivative of ``sum_i loss_i(theta + alpha d)``.
+
+    Scores along the line are linear in alpha, so they are computed once
+    and each derivative costs one pass over n (or n*k) numbers.
+    """
+    if loss == MULTINOMIAL:
+        k = n_classes
+        s0 = z @ theta.reshape(k, -1).T
+        ds = z @ d.reshape(k, -1).T
+        rows = np.arange(z.shape[0])
+
+        def slope(a):
+            s = s0 + a * ds
+            e = np.exp(s - s.max(axis=1, keepdims=True))
+            p = e / e.sum(axis=1, keepdims=True)
+            return float(np.sum(p * ds) - np.sum(ds[rows, y]))
+        return slope
+    t = np.where(y == positive, 1.0, -1.0)
+    m0 = t * (z @ theta)
+    dm = t * (z @ d)
+
+    def slope(a):
+        _, d1, _ = _margin_loss(loss, m0 + a * dm, smooth)
+        return float(d1 @ dm)
+    return slope
+
+
+def penalty_slope(theta: np.ndarray, d: np.ndarray, mask: np.ndarray, l2: float, l1: float,
+                  smooth_l1: float):
+    """A function of alpha: the derivative of the (smoothed) penalty along ``theta + alpha d``."""
+    th, dd = theta * mask, d * mask
+
+    def slope(a):
+        x = th + a * dd
+        out = l2 * float(x @ dd)
+        if l1 > 0.0:
+            out += l1 * float(np.sum(dd * x / np.sqrt(x * x + smooth_l1 * smooth_l1)))
+        return out
+    return slope
+
+
+def exact_step(slope, rel_tol: float = 1e-13, max_steps: int = 200) -> float:
+    """The minimiser over alpha > 0 of a convex function given its increasing derivative.
+
+    The derivative is negative at 0.  A bracket [lo, hi] with a sign change
+    is found by doubling, then narrowed by regula falsi with the Illinois
+    correction, which is exact in one step on a quadratic piece.
+    """
+    lo, f_lo = 0.0, slope(0.0)
+    if not f_lo < 0.0:
+        return 0.0
+    hi = 1.0
+    f_hi = slope(hi)
+    grow = 0
+    while f_hi < 0.0 and grow < 60:
+        lo, f_lo = hi, f_hi
+        hi *= 2.0
+        f_hi = slope(hi)
+        grow += 1
+    if f_hi < 0.0:
+        return hi
+    side = 0
+    for _ in range(max_steps):
+        if hi - lo <= rel_tol * max(1.0, hi):
+            break
+        a = hi - f_hi * (hi - lo) / (f_hi - f_lo) if f_hi != f_lo else 0.5 * (lo + hi)
+        if not lo < a < hi:
+            a = 0.5 * (lo + hi)
+        fa = slope(a)
+        if fa == 0.0:
+            return a
+        if fa < 0.0:
+            lo, f_lo = a, fa
+            if side == -1:
+                f_hi *= 0.5
+            side = -1
+        else:
+            hi, f_hi = a, fa
+            if side == 1:
+                f_lo *= 0.5
+            side = 1
+    return lo if abs(f_lo) < abs(f_hi) else hi

@@ -26,7 +26,8 @@ from dataclasses import dataclass, field
 import numpy as np
 
 from marginflow.functions.objectives import (
-    HINGE, MULTINOMIAL, exact_penalty, newton_direction, penalty_mask, penalty_stats)
+    HINGE, MULTINOMIAL, exact_penalty, exact_step, newton_direction, penalty_mask, penalty_slope,
+    penalty_stats)
 
 # Smoothing schedules for the non-smooth terms: the hinge rounding width and
 # the L1 rounding constant shrink stage by stage towards the exact problem.
@@ -34,9 +35,16 @@ HINGE_SMOOTHING = (1e-1, 1e-3, 1e-5, 1e-7, 1e-9, 1e-11)
 L1_SMOOTHING = (1e-2, 1e-4, 1e-6, 1e-8, 1e-10, 1e-12)
 SMOOTH_ONLY = (0.0,)
 
-# A stage ends when the Newton step is this small relative to the parameters.
-STEP_TOL = 1e-11
+# A stage ends when the Newton step is this small relative to the parameters,
+# or when the predicted decrease (the Newton decrement) is this small relative
+# to the objective: below that, rounding error dominates every further step.
+STEP_TOL = 1e-10
+DECREMENT_TOL = 1e-15
 ARMIJO = 1e-4
+# Line-search slack for rounding error in the objective, relative to its size.
+ROUNDING = 1e-14
+# A step shortened below this fraction means no representable progress remains.
+MIN_ALPHA = 1e-10
 
 
 @dataclass
@@ -98,56 +106,150 @@ def _total(p: Problem, theta: np.ndarray, stats: np.ndarray, smooth: float):
     return f, g, h
 
 
-def minimise(problems: dict[Hashable, Problem], evaluate: Evaluate) -> dict[Hashable, Problem]:
+# Step lengths tried together in one distributed evaluation: a and a/2.
+DISTRIBUTED_TRIALS = 2
+
+
+def _trial_key(key: Hashable, j: int) -> tuple:
+    return (key if isinstance(key, tuple) else (key,)) + (j,)
+
+
+def minimise(problems: dict[Hashable, Problem], evaluate: Evaluate,
+             trials: int = 1) -> dict[Hashable, Problem]:
     """Minimise every problem; ``evaluate`` maps {key: (problem, theta, smooth)} to data stats.
 
+    With ``trials`` above 1 the backtracking line search sends that many
+    step lengths at once, so a distributed ``evaluate`` usually makes one
+    pass over the data per Newton iteration; in memory, one trial at a time
+    is cheaper.  Keys passed to ``evaluate`` are the problem keys extended by
+    the trial number.
+
     Returns the same problems with ``theta``, ``objective`` (exact, with the
     unsmoothed loss and penalty), ``n_iter`` and ``converged`` set.
     """
     for p in problems.values():
         if p.theta is None:
             p.theta = np.zeros(p.size)
-        p._state = {"stage": 0, "base": None, "trial": p.theta.copy(), "iters": 0}
+        p._state = {"stage": 0, "base": None, "alpha": 1.0, "iters": 0}
     active = dict(problems)
     while active:
-        stats = evaluate({k: (p, p._state["trial"], p.schedule()[p._state["stage"]])
-                          for k, p in active.items()})
+        requests = {}
+        for k, p in active.items():
+            st = p._state
+            smooth = p.schedule()[st["stage"]]
+            if st["base"] is None:
+                requests[_trial_key(k, 0)] = (p, p.theta, smooth)
+            else:
+                b = st["base"]
+                for j in range(trials):
+                    requests[_trial_key(k, j)] = (p, b["theta"] + st["alpha"] * 0.5 ** j * b["d"], smooth)
+        stats = evaluate(requests)
         for key in list(active):
             p = active[key]
             st = p._state
             smooth = p.schedule()[st["stage"]]
-            f, g, h = _total(p, st["trial"], stats[key], smooth)
             base = st["base"]
-            accept = (base is None or not np.isfinite(base["f"])
-                      or f <= base["f"] + ARMIJO * st["alpha"] * base["gd"]
-                      or st["alpha"] < 1e-12)
-            if not accept:
-                st["alpha"] *= 0.5
-                st["trial"] = base["theta"] + st["alpha"] * base["d"]
-                continue
-            theta = st["trial"]
-            d = newton_direction(g, h, p.free_shift())
-            st["base"] = {"theta": theta, "f": f, "d": d, "gd": float(g @ d)}
+            stalled = False
+            if base is None:
+                theta = p.theta
+                f, g, h = _total(p, theta, stats[_trial_key(key, 0)], smooth)
+            else:
+                slack = ROUNDING * max(1.0, abs(base["f"]))
+                found = None
+                for j in range(trials):
+                    a = st["alpha"] * 0.5 ** j
+                    cand = base["theta"] + a * base["d"]
+                    fc, gc, hc = _total(p, cand, stats[_trial_key(key, j)], smooth)
+                    if fc <= base["f"] + ARMIJO * a * base["gd"] + slack:
+                        found = (cand, fc, gc, hc)
+                        break
+                if found is None:
+                    st["alpha"] *= 0.5 ** trials
+                    if st["alpha"] >= MIN_ALPHA:
+                        continue
+                    # No representable decrease along d: keep the base point.
+                    stalled = True
+                    theta, f = base["theta"], base["f"]
+                else:
+                    theta, f, g, h = found
+            d = np.zeros_like(theta) if stalled else newton_direction(g, h, p.free_shift())
+            gd = 0.0 if stalled else float(g @ d)
+            st["base"] = {"theta": theta, "f": f, "d": d, "gd": gd}
+            st["alpha"] = 1.0
+            data_slope = getattr(evaluate, "line_slope", None)
+            if data_slope is not None and gd < 0.0:
+                # In memory the step along d can be minimised exactly; the
+                # Armijo test then starts from that step.
+                mask = penalty_mask(p.size, p.width, p.penalise_intercept)
+                pen = penalty_slope(theta, d, mask, p.l2, p.l1, smooth)
+                dat = data_slope(p, theta, d, smooth)
+                step = exact_step(lambda a: pen(a) + p.c * dat(a))
+                if step > 0.0 and np.isfinite(step):
+                    st["alpha"] = step
+            elif gd < 0.0 and hasattr(evaluate, "line_slopes"):
+                st["search"] = True
             st["iters"] += 1
             p.n_iter += 1
-            small = np.max(np.abs(d)) <= STEP_TOL * max(1.0, float(np.max(np.abs(theta))))
+            small = (stalled
+                     or np.max(np.abs(d)) <= STEP_TOL * max(1.0, float(np.max(np.abs(theta))))
+                     or -gd <= DECREMENT_TOL * max(1.0, abs(f)))
             if small or st["iters"] >= p.max_iter:
                 p.theta = theta
                 p.converged = bool(small)
                 if st["stage"] + 1 < len(p.schedule()):
-                    st.update(stage=st["stage"] + 1, base=None, trial=theta.copy(), iters=0)
+                    st.update(stage=st["stage"] + 1, base=None, alpha=1.0, iters=0)
                 else:
                     del active[key]
-                continue
-            st["alpha"] = 1.0
-            st["trial"] = theta + d
+        _grid_line_search(active, evaluate)
     _exact_objectives(problems, evaluate)
     return problems
 
 
+# Step lengths at which a distributed line search measures the slope:
+# 0 and a geometric grid from 2**-30 to 4, four points per octave.
+LINE_GRID = np.concatenate([[0.0], 2.0 ** (np.arange(-120, 9) / 4.0)])
+
+
+def _grid_line_search(active: dict, evaluate: Evaluate) -> None:
+    """Set the next step length of every problem that asked for a line search.
+
+    One evaluation returns the data slope along each direction at every
+    grid step; with the penalty slope added exactly, the step is where the
+    slope changes sign, by linear interpolation inside the bracket.  The
+    Armijo test still guards the step that results.
+    """
+    todo = {k: p for k, p in active.items() if p._state.pop("search", False)}
+    if not todo:
+        return
+    requests = {}
+    for k, p in todo.items():
+        st = p._state
+        b = st["base"]
+        requests[_trial_key(k, 0)] = (p, b["theta"], b["d"], p.schedule()[st["stage"]], LINE_GRID)
+    slopes = evaluate.line_slopes(requests)
+    for k, p in todo.items():
+        st = p._state
+        b = st["base"]
+        smooth = p.schedule()[st["stage"]]
+        mask = penalty_mask(p.size, p.width, p.penalise_intercept)
+        pen = penalty_slope(b["theta"], b["d"], mask, p.l2, p.l1, smooth)
+        total = np.array([pen(a) for a in LINE_GRID]) + p.c * slopes[_trial_key(k, 0)]
+        up = np.nonzero(total >= 0.0)[0]
+        if len(up) == 0:
+            st["alpha"] = float(LINE_GRID[-1])
+            continue
+        j = int(up[0])
+        if j == 0:
+            continue
+        a0, a1, s0, s1 = LINE_GRID[j - 1], LINE_GRID[j], total[j - 1], total[j]
+        step = a1 if s1 == s0 else a0 - s0 * (a1 - a0) / (s1 - s0)
+        if step > 0.0 and np.isfinite(step):
+            st["alpha"] = float(step)
+
+
 def _exact_objectives(problems: dict[Hashable, Problem], evaluate: Evaluate) -> None:
     """Objective at the returned parameters, with no smoothing anywhere."""
-    stats = evaluate({k: (p, p.theta, 0.0) for k, p in problems.items()})
+    stats = evaluate({_trial_key(k, 0): (p, p.theta, 0.0) for k, p in problems.items()})
     for key, p in problems.items():
         mask = penalty_mask(p.size, p.width, p.penalise_intercept)
-        p.objective = exact_penalty(p.theta, mask, p.l2, p.l1) + p.c * float(stats[key][0])
+        p.objective = exact_penalty(p.theta, mask, p.l2, p.l1) + p.c * float(stats[_trial_key(key, 0)][0])

@@ -32,8 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginflow.functions.objectives import (
-    HINGE, LOGISTIC, MULTINOMIAL, SQUARED_HINGE, data_stats, with_intercept)
-from marginflow.operators.solver import Problem, minimise
+    HINGE, LOGISTIC, MULTINOMIAL, SQUARED_HINGE, data_stats, line_slope, with_intercept)
+from marginflow.operators.solver import DISTRIBUTED_TRIALS, Problem, minimise
 
 STATUS_OK = "ok"
 STATUS_NOT_CONVERGED = "not_converged"
@@ -139,16 +139,41 @@ def predict_positions(z: np.ndarray, coef: np.ndarray, icpt: np.ndarray, n_class
 
 
 def _local_evaluate(z: np.ndarray, y: np.ndarray):
+    """Data statistics of rows held in memory, with an exact line search along a direction."""
     def evaluate(requests):
         return {k: data_stats(p.loss, z, y, theta, p.positive, p.n_classes, smooth)
                 for k, (p, theta, smooth) in requests.items()}
+
+    def slope(p, theta, d, smooth):
+        return line_slope(p.loss, z, y, theta, d, p.positive, p.n_classes, smooth)
+    evaluate.line_slope = slope
     return evaluate
 
 
 BATCH_MODEL_SCHEMA = (
     "feed_id long, batch_id long, n long, classes array<int>, coef array<array<double>>, "
     "intercept array<double>, objective double, n_iter int, status string, "
-    "confusion array<struct<label:int,prediction:int,n:long>>")
+    "confusion array<struct<label:int,prediction:int,n:long>>, "
+    "accuracy double, precision double, recall double, f1 double")
+
+
+def confusion_scores(y: np.ndarray, pred: np.ndarray) -> tuple[float, float, float, float]:
+    """Accuracy and class-weighted precision, recall and F1 of one in-memory group.
+
+    The same definitions as :mod:`marginflow.operators.metrics`, applied to
+    the rows a task already holds, so a fitted batch needs no second pass.
+    """
+    n = len(y)
+    acc = prec = rec = f1 = 0.0
+    for c in np.union1d(y, pred):
+        s = float(np.sum(y == c))
+        p = float(np.sum(pred == c))
+        tp = float(np.sum((y == c) & (pred == c)))
+        acc += tp
+        prec += s * (tp / p if p else 0.0)
+        rec += s * (tp / s if s else 0.0)
+        f1 += s * (2.0 * tp / (s + p) if s + p else 0.0)
+    return acc / n, prec / n, rec / n, f1 / n
 
 
 def fit_one(x: np.ndarray, labels: np.ndarray, spec: ModelSpec, c: float) -> dict:
@@ -163,7 +188,8 @@ def fit_one(x: np.ndarray, labels: np.ndarray, spec: ModelSpec, c: float) -> dic
     out = {"n": int(len(labels)), "classes": [int(v) for v in classes]}
     if len(classes) < 2:
         out.update(coef=[[0.0] * width], intercept=[0.0], objective=0.0, n_iter=0,
-                   status=STATUS_SINGLE_CLASS, confusion=[])
+                   status=STATUS_SINGLE_CLASS, confusion=[],
+                   accuracy=0.0, precision=0.0, recall=0.0, f1=0.0)
         return out
     z = with_intercept(x)
     y = np.searchsorted(classes, labels)
@@ -173,6 +199,8 @@ def fit_one(x: np.ndarray, labels: np.ndarray, spec: ModelSpec, c: float) -> dic
     pred = predict_positions(z, coef, icpt, len(classes))
     pairs, counts = np.unique(np.stack([y, pred], axis=1), axis=0, return_counts=True)
     status = STATUS_OK if all(p.converged for p in probs) else STATUS_NOT_CONVERGED
+    acc, prec, rec, f1 = confusion_scores(y, pred)
+    out.update(accuracy=acc, precision=prec, recall=rec, f1=f1)
     out.update(coef=coef.tolist(), intercept=icpt.tolist(), objective=objective,
                n_iter=max(p.n_iter for p in probs), status=status,
                confusion=[{"label": int(classes[a]), "prediction": int(classes[b]), "n": int(k)}
@@ -217,44 +245,132 @@ def batch_weight_rows(models: DataFrame) -> DataFrame:
         F.col("w.coef").alias("coef"), F.col("w.intercept").alias("intercept"))
 
 
+def _spark_sums(samples: DataFrame, classes: dict[int, np.ndarray], requests: dict, compute) -> dict:
+    """Sum ``compute(z, y, request)`` over the rows of each request's feed with one Spark job.
+
+    Requests are keyed by tuples whose first element is the feed id.  Each
+    partition adds up its own vectors per request; Spark then sums the
+    partial vectors per request with a map-side combined aggregation, so
+    only one vector per request reaches the Spark driver.
+    """
+    keys = list(requests)
+    jobs: dict[int, list] = {}
+    for i, k in enumerate(keys):
+        jobs.setdefault(int(k[0]), []).append((i, requests[k]))
+    feed_classes = {f: classes[f] for f in jobs}
+
+    def partial_sums(batches):
+        acc: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            for fid, part in pdf.groupby("feed_id", sort=False):
+                todo = jobs.get(int(fid))
+                if not todo:
+                    continue
+                z = with_intercept(np.vstack(part["features"].to_numpy()).astype(float))
+                y = np.searchsorted(feed_classes[int(fid)], part["label"].to_numpy())
+                for i, req in todo:
+                    v = compute(z, y, req)
+                    acc[i] = acc[i] + v if i in acc else v
+        if acc:
+            yield pd.DataFrame({"problem": list(acc), "stats": list(acc.values())})
+
+    parts = (samples.where(F.col("feed_id").isin(list(jobs)))
+             .mapInPandas(partial_sums, "problem int, stats array<double>"))
+    summed = parts.groupBy("problem").agg(
+        Summarizer.sum(array_to_vector("stats")).alias("s")).collect()
+    return {keys[r["problem"]]: r["s"].toArray() for r in summed}
+
+
 def _spark_evaluate(samples: DataFrame, classes: dict[int, np.ndarray]):
-    """An evaluate function that sums data stats over ``samples`` with one Spark job."""
+    """An evaluate function that sums data stats over ``samples`` with one Spark job.
+
+    Its ``line_slopes`` attribute gives, in one more job, the derivative of
+    the data term along a direction at many step lengths, which the solver
+    turns into a near-exact line search.
+    """
+    def stats_of(z, y, req):
+        p, theta, smooth = req
+        return data_stats(p.loss, z, y, theta, p.positive, p.n_classes, smooth)
+
     def evaluate(requests):
-        keys = list(requests)
-        jobs: dict[int, list] = {}
-        for i, k in enumerate(keys):
-            p, theta, smooth = requests[k]
-            jobs.setdefault(int(k[0]), []).append((i, p.loss, theta, p.positive, p.n_classes, smooth))
-        feed_classes = {f: classes[f] for f in jobs}
-
-        def partial_sums(batches):
-            acc: dict[int, np.ndarray] = {}
-            for pdf in batches:
-                for fid, part in pdf.groupby("feed_id", sort=False):
-                    todo = jobs.get(int(fid))
-                    if not todo:
-                        continue
-                    z = with_intercept(np.vstack(part["features"].to_numpy()).astype(float))
-                    y = np.searchsorted(feed_classes[int(fid)], part["label"].to_numpy())
-                    for i, loss, theta, pos, n_cls, smooth in todo:
-                        s = data_stats(loss, z, y, theta, pos, n_cls, smooth)
-                        acc[i] = acc[i] + s if i in acc else s
-            if acc:
-                yield pd.DataFrame({"problem": list(acc), "stats": list(acc.values())})
-
-        parts = (samples.where(F.col("feed_id").isin(list(jobs)))
-                 .mapInPandas(partial_sums, "problem int, stats array<double>"))
-        summed = parts.groupBy("problem").agg(
-            Summarizer.sum(array_to_vector("stats")).alias("s")).collect()
-        got = {keys[r["problem"]]: r["s"].toArray() for r in summed}
-        out = {}
-        for k in keys:
-            q = requests[k][0].size
-            out[k] = got.get(k, np.zeros(1 + q + q * q))
-        return out
+        got = _spark_sums(samples, classes, requests, stats_of)
+        return {k: got.get(k, np.zeros(1 + requests[k][0].size ** 2 + requests[k][0].size))
+                for k in requests}
+
+    def slopes_of(z, y, req):
+        p, theta, d, smooth, alphas = req
+        slope = line_slope(p.loss, z, y, theta, d, p.positive, p.n_classes, smooth)
+        return np.array([slope(a) for a in alphas])
+
+    def line_slopes(requests):
+        got = _spark_sums(samples, classes, requests, slopes_of)
+        return {k: got.get(k, np.zeros(len(requests[k][4]))) for k in requests}
+
+    evaluate.line_slopes = line_slopes
     return evaluate
 
 
+# Newton iterations of each partition-local fit that only seeds the global one.
+WARM_START_ITER = 200
+
+
+def warm_start(samples: DataFrame, classes: dict[int, np.ndarray], problems: dict) -> None:
+    """Seed every problem with the row-weighted mean of partition-local solutions.
+
+    Each partition fits its own rows of each feed in memory, with C scaled
+    by (feed rows / partition rows) so that the local objective stands in
+    for the global one; Spark averages the solutions weighted by their row
+    counts.  The global Newton iterations then start close to the optimum,
+    which saves passes over the data; the result is the exact global
+    optimum either way.  A partition holds a bounded number of rows, so no
+    task ever holds a whole feed.
+    """
+    if not problems:
+        return
+    keys = list(problems)
+    by_feed: dict[int, list] = {}
+    for i, k in enumerate(keys):
+        by_feed.setdefault(int(k[0]), []).append(i)
+    specs = {i: problems[k] for i, k in enumerate(keys)}
+
+    def local_fits(batches):
+        parts: dict[int, list] = {}
+        for pdf in batches:
+            for fid, part in pdf.groupby("feed_id", sort=False):
+                if int(fid) in by_feed:
+                    parts.setdefault(int(fid), []).append(part)
+        out_p, out_n, out_t = [], [], []
+        for fid, pieces in parts.items():
+            part = pd.concat(pieces)
+            z = with_intercept(np.vstack(part["features"].to_numpy()).astype(float))
+            y = np.searchsorted(classes[fid], part["label"].to_numpy())
+            share = float(len(part)) / float(part["_n_feed"].iloc[0])
+            local = {}
+            for i in by_feed[fid]:
+                p = specs[i]
+                local[i] = Problem(loss=p.loss, c=p.c / share, width=p.width, n_classes=p.n_classes,
+                                   positive=p.positive, l2=p.l2, l1=p.l1,
+                                   penalise_intercept=p.penalise_intercept,
+                                   max_iter=min(p.max_iter, WARM_START_ITER))
+            minimise(local, _local_evaluate(z, y))
+            for i, p in local.items():
+                out_p.append(i)
+                out_n.append(float(len(part)))
+                out_t.append(p.theta)
+        if out_p:
+            yield pd.DataFrame({"problem": out_p, "w": out_n, "theta": out_t})
+
+    sizes = samples.groupBy("feed_id").agg(F.count(F.lit(1)).alias("_n_feed"))
+    fits = (samples.join(F.broadcast(sizes), "feed_id")
+            .mapInPandas(local_fits, "problem int, w double, theta array<double>"))
+    means = fits.groupBy("problem").agg(
+        Summarizer.mean(array_to_vector("theta"), F.col("w")).alias("m")).collect()
+    for r in means:
+        theta = r["m"].toArray()
+        if np.all(np.isfinite(theta)):
+            problems[keys[r["problem"]]].theta = theta
+
+
 TABLE_MODEL_SCHEMA = (
     "feed_id long, n long, classes array<int>, coef array<array<double>>, "
     "intercept array<double>, objective double, row_objective array<double>, n_iter int, status string")
@@ -289,7 +405,9 @@ def fit_table(samples: DataFrame, settings: DataFrame, spec: ModelSpec) -> DataF
             layout[fid] = (int(width), len(probs))
             for i, p in enumerate(probs):
                 problems[(fid, i)] = p
-        solved = minimise(problems, _spark_evaluate(data, classes)) if problems else {}
+        warm_start(data, classes, problems)
+        solved = (minimise(problems, _spark_evaluate(data, classes), trials=DISTRIBUTED_TRIALS)
+                  if problems else {})
     finally:
         data.unpersist()
     rows = []

@@ -126,6 +126,11 @@ def received_payload_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
                            "n_accepted", "n_rejected", "n_classes")
 
 
+def utc_day(ts) -> F.Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def window_start(ts, interval_s) -> F.Column:
     """Start of the tumbling window of ``interval_s`` seconds, aligned at the epoch, holding ``ts``."""
     size = interval_s.cast("long") * F.lit(1_000_000)
@@ -168,7 +173,7 @@ def single_class_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and UTC arrival day: lines, lines rejected whole, samples and rejected records."""
-    day = F.to_date(F.convert_timezone(F.lit("UTC"), F.col("received_at").cast("timestamp_ntz")))
+    day = utc_day(F.col("received_at"))
     parsed = parsed_lines(spark, data_dir)
     lines = parsed.groupBy("feed_id", day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_lines"),
