@@ -310,6 +310,31 @@ def _spark_evaluate(samples: DataFrame, classes: dict[int, np.ndarray]):
     return evaluate
 
 
+# Rows of one feed placed together for the partition-local warm start; a
+# larger feed is split into blocks of about this many rows.
+BLOCK_ROWS = 200_000
+
+
+def blocked(samples: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Samples repartitioned by (feed, block), each block about BLOCK_ROWS rows.
+
+    A small feed stays whole in one partition, so its local fit is already
+    the global one; a feed holding a large share of all rows is salted into
+    blocks by a hash of its values, which keeps every partition bounded.
+    """
+    spark = samples.sparkSession
+    blocks = spark.createDataFrame(
+        [(f, max(1, -(-n // BLOCK_ROWS))) for f, n in sizes.items()] or [(0, 1)],
+        "feed_id long, _blocks int")
+    total = sum(max(1, -(-n // BLOCK_ROWS)) for n in sizes.values())
+    n_parts = max(1, min(total, max(spark.sparkContext.defaultParallelism, total)))
+    salt = F.pmod(F.xxhash64("features", "label"), F.col("_blocks"))
+    return (samples.join(F.broadcast(blocks), "feed_id")
+            .withColumn("_block", salt)
+            .repartition(n_parts, "feed_id", "_block")
+            .drop("_blocks", "_block"))
+
+
 # Newton iterations of each partition-local fit that only seeds the global one.
 WARM_START_ITER = 200
 
@@ -385,12 +410,14 @@ def fit_table(samples: DataFrame, settings: DataFrame, spec: ModelSpec) -> DataF
     afterwards; a lost executor only means its blocks are recomputed.
     """
     spark = samples.sparkSession
-    data = samples.select("feed_id", "features", F.col("label").cast("int")).persist(
+    slim = samples.select("feed_id", "features", F.col("label").cast("int"))
+    # One row per feed: the feed's classes and size, combined map-side.
+    summary = slim.groupBy("feed_id").agg(
+        F.array_sort(F.collect_set("label")).alias("classes"),
+        F.count(F.lit(1)).alias("n")).collect()
+    data = blocked(slim, {int(r["feed_id"]): int(r["n"]) for r in summary}).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        summary = data.groupBy("feed_id").agg(
-            F.array_sort(F.collect_set("label")).alias("classes"),
-            F.count(F.lit(1)).alias("n")).collect()
         cfg = {r["feed_id"]: (r["n_features"], r["c_value"])
                for r in settings.select("feed_id", "n_features", "c_value").collect()}
         classes, sizes, problems, layout = {}, {}, {}, {}
