@@ -13,6 +13,7 @@ labelled c, ``p`` rows predicted c, ``tp`` both, ``n`` all rows.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,13 +76,22 @@ def guarded(metrics: DataFrame, guard) -> DataFrame:
     return out
 
 
+def _four_decimals(values: pd.Series) -> pd.Series:
+    """Four digits after the point, rounded from the exact binary value, ties to even.
+
+    Spark's double-to-decimal cast starts from the shortest decimal string, so
+    0.12345 (stored as 0.1234500000000000041...) would look like a tie; Python's
+    float formatting rounds the exact value.  One call per report row.
+    """
+    return values.map(lambda v: None if pd.isna(v) else format(float(v), ".4f"))
+
+
 def report_text(n, accuracy, precision, recall, f1):
     """The five-line metrics report with four decimals, half-even rounding."""
-    def fmt(c):
-        return F.format_number(F.bround(c.cast("decimal(38,18)"), 4), 4)
+    four_decimals = F.pandas_udf(_four_decimals, "string")
     return F.concat(
         F.lit("Batch size: "), n.cast("string"), F.lit(" samples\n"),
-        F.lit("Batch accuracy: "), F.regexp_replace(fmt(accuracy), ",", ""), F.lit("\n"),
-        F.lit("Batch precision: "), F.regexp_replace(fmt(precision), ",", ""), F.lit("\n"),
-        F.lit("Batch recall: "), F.regexp_replace(fmt(recall), ",", ""), F.lit("\n"),
-        F.lit("Batch F1 score: "), F.regexp_replace(fmt(f1), ",", ""))
+        F.lit("Batch accuracy: "), four_decimals(accuracy), F.lit("\n"),
+        F.lit("Batch precision: "), four_decimals(precision), F.lit("\n"),
+        F.lit("Batch recall: "), four_decimals(recall), F.lit("\n"),
+        F.lit("Batch F1 score: "), four_decimals(f1))
