@@ -68,13 +68,26 @@ def model_rows(fitted: DataFrame) -> DataFrame:
     ``latest`` comes from a per-feed maximum over one row per fitted window,
     joined back, so no window function spans a feed's samples.
     """
+    return with_latest(window_weight_rows(fitted))
+
+
+def window_weight_rows(fitted: DataFrame) -> DataFrame:
+    """Weight rows of the two-or-more-class fits: feed_id, window_start, class_label, coef, intercept."""
     ok = fitted.where(F.col("status") != training.STATUS_SINGLE_CLASS)
-    last = ok.groupBy("feed_id").agg(F.max("window_start").alias("_last"))
     rows = training.batch_weight_rows(ok.withColumnRenamed("window_key", "batch_id")).withColumnRenamed(
         "batch_id", "window_key")
-    return (rows.withColumn("window_start", F.timestamp_micros("window_key"))
-            .join(last, "feed_id")
-            .select("feed_id", "window_start", F.col("class_label").cast("int"), "coef", "intercept",
+    return rows.select("feed_id", F.timestamp_micros("window_key").alias("window_start"),
+                       F.col("class_label").cast("int"), "coef", "intercept")
+
+
+def with_latest(weights: DataFrame) -> DataFrame:
+    """Weight rows with ``latest`` set on the newest fitted window of each feed.
+
+    Single-class windows write no weights, so the previous fit stays latest.
+    """
+    last = weights.groupBy("feed_id").agg(F.max("window_start").alias("_last"))
+    return (weights.join(last, "feed_id")
+            .select("feed_id", "window_start", "class_label", "coef", "intercept",
                     (F.col("window_start") == F.col("_last")).alias("latest")))
 
 
