@@ -16,9 +16,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginflow.operators import metrics, training
+from marginflow.operators import config, metrics, training
 from marginflow.operators.training import ModelSpec
-from marginflow.plans import stream_jobs
+from marginflow.plans import preparation, stream_jobs
 from marginflow.sources.tables import load, scratch_dir
 from marginflow.streaming import trainer
 
@@ -59,3 +59,31 @@ def metrics_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     m = stream_train_svm(spark, data_dir)
     return m.select("feed_id", "window_start",
                     metrics.report_text(F.col("n"), *[F.col(c) for c in stream_jobs.METRICS]).alias("report"))
+
+
+def paced_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV payload lines as the sender streams them: batch k of a feed goes out k intervals after its first upload.
+
+    The lines carry the payload-line columns, so the streaming trainer reads
+    them exactly as it reads lines received from a feed.
+    """
+    cfg = load(spark, data_dir, "feeds").select(
+        "feed_id", F.coalesce("interval_s", F.lit(config.DEFAULT_INTERVAL_S)).alias("_interval"))
+    first = load(spark, data_dir, "csv_uploads").groupBy("feed_id").agg(F.min("uploaded_at").alias("_first"))
+    sent = F.col("_first") + F.make_dt_interval(secs=F.col("batch_id") * F.col("_interval"))
+    return (preparation.emit_csv_payloads(spark, data_dir).join(first, "feed_id").join(cfg, "feed_id")
+            .select(F.xxhash64("feed_id", "batch_id").alias("line_id"), "feed_id",
+                    F.lit("csv_uploads").alias("source_file"), sent.alias("sent_at"), sent.alias("received_at"),
+                    "value"))
+
+
+def csv_to_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: uploaded CSV files to paced payload lines to per-window SVM training metrics."""
+    run = scratch_dir(spark, "csv-stream")
+    lines = os.path.join(run, "lines")
+    paced_csv_lines(spark, data_dir).write.parquet(lines)
+    out = os.path.join(run, "tables")
+    trainer.run_available(spark, lines, load(spark, data_dir, "feeds"), training.SVM, out,
+                          os.path.join(run, "checkpoint"))
+    return trainer.read_output(spark, out, "metrics").select(
+        "feed_id", "window_start", "status", "n", *stream_jobs.METRICS)
