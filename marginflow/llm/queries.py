@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginflow.llm import decontamination, packing, quality, token_counts, token_files, url_rules
+from marginflow.llm import decontamination, packing, quality, repeats, token_counts, token_files, url_rules
 from marginflow.llm.pieces import read_tokenizer
 from marginflow.sources.tables import load, scratch_dir
 
@@ -65,3 +65,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality measures of every document, and whether it stays, alone and with its source."""
     return quality.judge_quality(load(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document repeats from documents with a smaller doc_id, and a digest of the rest."""
+    found = repeats.find_repeats(load(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
