@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginflow.llm import decontamination, packing, quality, repeats, token_counts, token_files, url_rules
+from marginflow.llm import decontamination, near_duplicates, packing, quality, repeats, token_counts, token_files, url_rules
 from marginflow.llm.pieces import read_tokenizer
 from marginflow.sources.tables import load, scratch_dir
 
@@ -72,3 +72,9 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeats.find_repeats(load(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to: three-word shingles, three differing bits at most."""
+    found = near_duplicates.near_duplicate_groups(load(spark, data_dir, "documents"), words=3, distance=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
