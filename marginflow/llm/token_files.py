@@ -145,6 +145,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     (spark.createDataFrame([(i, int(lengths[i])) for i in np.flatnonzero(lengths).tolist()], "id long, bits int")
      .coalesce(1).write.parquet(os.path.join(folder, "codebook")))
 
+    # ranges of doc_id that hold about as many documents; null ids come first
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = np.unique(tokens.approxQuantile("doc_id", [i / n_parts for i in range(1, n_parts)], 0.1 / n_parts)) if n_parts > 1 else np.zeros(0)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, raw in text_slices(batches, "ids", limit=4 * BLOCK_IDS):
             ids = np.frombuffer(b"".join(raw.to_pylist()), "<u4").astype(np.int64)
@@ -156,9 +160,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
             number = np.arange(len(owner)) - np.repeat(np.cumsum(marks) - marks, marks)
             offsets = at[first[owner] + number * STRETCH] - bounds[owner] * 8
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes), binaries(data, bounds),
+                [part.column("doc_id"), pa.array(np.searchsorted(cuts, part.column("doc_id").fill_null(np.iinfo(np.int64).min), side="right").astype(np.int32)),
+                 pa.array(sizes), binaries(data, bounds),
                  binaries(offsets.astype("<i8").view(np.uint8), np.append(0, np.cumsum(marks)) * 8)],
-                ["doc_id", "n_ids", "data", "checkpoints"])
+                ["doc_id", "part", "n_ids", "data", "checkpoints"])
 
     def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, held, size = 0, [], 0
@@ -189,9 +194,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
         if held:
             yield close()
 
-    coded = tokens.mapInArrow(encode, "doc_id long, n_ids long, data binary, checkpoints binary")
-    (coded.repartitionByRange("doc_id", F.crc32("data")).sortWithinPartitions("doc_id", F.crc32("data"))
-     .withColumn("part", F.spark_partition_id())
+    coded = tokens.mapInArrow(encode, "doc_id long, part int, n_ids long, data binary, checkpoints binary")
+    (coded.repartitionById(len(cuts) + 1, "part").sortWithinPartitions("doc_id", F.crc32("data"))
      .mapInArrow(block, "part int, ids_before long, n_ids long, doc_ids array<long>, doc_sizes array<long>, checkpoints array<long>, data binary")
      .write.option("compression", "none").parquet(os.path.join(folder, "blocks")))
 
