@@ -26,8 +26,10 @@ from marginflow.llm.texts import ragged, stored, text_bytes, text_slices
 WINDOW = 50
 ANCHOR = 32
 SPREAD = WINDOW - ANCHOR + 1          # strings of ANCHOR bytes in a window, and windows around an anchor at most
-RECORD = WINDOW + SPREAD - 1          # bytes of all windows around an anchor
-CHUNK_BYTES = 2 << 20
+SIDE = SPREAD - 1                     # bytes that windows have before and after their anchor, together
+AROUND = np.append(np.arange(-SIDE, 0), ANCHOR + np.arange(SIDE))
+RECORD = 10 + len(AROUND)
+CHUNK_BYTES = 1 << 20
 #: Text bytes whose anchors one shard takes, about a tenth as many.
 SHARD_BYTES = 16 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -101,14 +103,16 @@ class Anchors:
     def records(self, chosen: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct surroundings of the chosen anchors, ordered by hash; which anchors have each; its smallest doc_id.
 
-        A record is the anchor's hash, its offset, the number of windows, and the bytes of those.
+        A record is the anchor's hash, the bytes before it in its first window, the number of windows, and what the
+        windows have on either side of the anchor.
         """
-        count = self.last[chosen] - self.first[chosen] + 1
-        index = self.first[chosen][:, None] + np.arange(RECORD)
-        text = self.data[np.minimum(index, len(self.data) - 1)]
-        text[np.arange(RECORD) >= (count + WINDOW - 1)[:, None]] = 0
+        before = (self.at - self.first)[chosen]
+        count = (self.last - self.first)[chosen] + 1
+        index = self.at[chosen].astype(np.int32)[:, None] + AROUND.astype(np.int32)
+        text = self.data[np.clip(index, 0, max(len(self.data) - 1, 0))]
+        text[(AROUND < -before[:, None]) | (AROUND >= (WINDOW - before + count - 1)[:, None])] = 0
         head = self.hash[chosen].astype(">u8").view(np.uint8).reshape(-1, 8)
-        whole = np.hstack([head, (self.at - self.first)[chosen].astype(np.uint8)[:, None], count.astype(np.uint8)[:, None], text])
+        whole = np.hstack([head, before.astype(np.uint8)[:, None], count.astype(np.uint8)[:, None], text])
         distinct, number = np.unique(as_keys(whole), return_inverse=True)
         least = np.full(len(distinct), NO_ID)
         np.minimum.at(least, number, ids[self.doc[chosen]])
@@ -135,7 +139,9 @@ def settle(records: np.ndarray, ids: np.ndarray) -> np.ndarray:
     if len(open_):
         count = rows[open_, 9].astype(np.int64)
         owner, step = np.repeat(open_, count), ragged(np.zeros(len(count), np.int64), count)
-        suffixes = as_keys(rows[owner[:, None], 10 + step[:, None] + np.arange(WINDOW)])
+        before = rows[owner, 8].astype(np.int64) - step
+        sides = rows[owner[:, None], 10 + (SIDE - before)[:, None] + np.arange(SIDE)]
+        suffixes = as_keys(np.hstack([rows[owner, :8], before.astype(np.uint8)[:, None], sides]))
         _, group = np.unique(suffixes, return_inverse=True)
         first = np.full(group.max() + 1, NO_ID)
         np.minimum.at(first, group, least[owner])
@@ -184,9 +190,12 @@ def find_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
 
     def mark_shared(table: pa.Table) -> pa.Table:
         lists = [np.frombuffer(x, "<u4") for x in table["hashes"].to_pylist()]
-        every = np.sort(np.concatenate([np.unique(x) for x in lists]))
-        common = np.unique(every[1:][every[1:] == every[:-1]])
-        masks = [np.packbits(np.isin(x, common)).tobytes() for x in lists]
+        every = np.concatenate(lists)
+        order = np.argsort(every, kind="stable")
+        same = np.diff(every[order].astype(np.int64)) == 0
+        common = np.zeros(len(every), bool)
+        common[order] = np.append(same, False) | np.append(False, same)
+        masks = [np.packbits(x).tobytes() for x in np.split(common, np.cumsum([len(x) for x in lists])[:-1])]
         return pa.table({"chunk": table["chunk"], "shard": table["shard"], "mask": pa.array(masks, pa.binary())})
 
     masks = (chunks.select("chunk", "rows").mapInArrow(list_anchors, "shard long, chunk long, hashes binary")
@@ -206,17 +215,18 @@ def find_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int(shard[a]) for a, _ in spans], pa.int64()), pa.array([chunk.as_py()] * len(spans), pa.int64()),
                      pa.array([pa.compress(records[a:b].tobytes(), "zstd", asbytes=True) for a, b in spans], pa.binary()),
-                     pa.array([least[a:b].tobytes() for a, b in spans], pa.binary())], ["shard", "chunk", "records", "ids"])
+                     pa.array([pa.compress(least[a:b].tobytes(), "zstd", asbytes=True) for a, b in spans], pa.binary()),
+                     pa.array([b - a for a, b in spans], pa.int64())], ["shard", "chunk", "records", "ids", "n"])
 
     def settle_shard(table: pa.Table) -> pa.Table:
-        ids = [np.frombuffer(x, np.int64) for x in table["ids"].to_pylist()]
-        width = RECORD + 10
-        records = [np.frombuffer(pa.decompress(x, len(i) * width, "zstd"), np.uint8).reshape(-1, width)
-                   for x, i in zip(table["records"].to_pylist(), ids, strict=True)]
-        verdicts = np.split(settle(np.concatenate(records), np.concatenate(ids)).astype("<u4"), np.cumsum([len(i) for i in ids])[:-1])
+        sizes = table["n"].to_pylist()
+        ids = [np.frombuffer(pa.decompress(x, n * 8, "zstd"), np.int64) for x, n in zip(table["ids"].to_pylist(), sizes, strict=True)]
+        records = [np.frombuffer(pa.decompress(x, n * RECORD, "zstd"), np.uint8).reshape(-1, RECORD)
+                   for x, n in zip(table["records"].to_pylist(), sizes, strict=True)]
+        verdicts = np.split(settle(np.concatenate(records), np.concatenate(ids)).astype("<u4"), np.cumsum(sizes)[:-1])
         return pa.table({"chunk": table["chunk"], "shard": table["shard"], "verdicts": pa.array([v.tobytes() for v in verdicts], pa.binary())})
 
-    verdicts = (marked.mapInArrow(list_records, "shard long, chunk long, records binary, ids binary")
+    verdicts = (marked.mapInArrow(list_records, "shard long, chunk long, records binary, ids binary, n long")
                 .groupBy("shard").applyInArrow(settle_shard, "chunk long, shard long, verdicts binary")
                 .groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("shard", "verdicts"))).alias("verdicts")))
 
