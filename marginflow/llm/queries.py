@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginflow.llm import decontamination, near_duplicates, packing, quality, repeats, token_counts, token_files, url_rules
+from marginflow.llm import decontamination, language_id, near_duplicates, packing, quality, repeats, token_counts, token_files, url_rules
 from marginflow.llm.pieces import read_tokenizer
 from marginflow.sources.tables import load, scratch_dir
 
@@ -78,3 +78,26 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to: three-word shingles, three differing bits at most."""
     found = near_duplicates.near_duplicate_groups(load(spark, data_dir, "documents"), words=3, distance=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document by its text and its source, and whether it is accepted."""
+    docs = load(spark, data_dir, "documents")
+    model = language_id.fit_language_model(docs)
+    found = language_id.identify_languages(docs.select("doc_id", "text", "source"), model, F.col("text"), host=F.col("source"))
+    return found.select("doc_id", F.col("found_language").alias("language"), F.col("language_confidence").alias("confidence"),
+                        F.col("language_accepted").alias("accepted"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every raw page by its text, its markup, its address and its host."""
+    model = language_id.fit_language_model(load(spark, data_dir, "documents"))
+    host = url_rules.url_host(F.col("url"))
+    text = F.regexp_replace("html", r"(?s)<(script|style).*?</\1>|<[^>]*>", " ")
+    pages = load(spark, data_dir, "pages").select("page_id", "html", "url")
+    found = language_id.identify_languages(
+        pages, model, text, host=F.nullif(host, F.lit("")), parent=F.nullif(F.substring_index(host, ".", -2), F.lit("")),
+        declared=F.nullif(F.regexp_extract("html", r'(?i)<html[^>]*\slang="?([a-z]+)', 1), F.lit("")),
+        suffix=F.substring_index(host, ".", -1))
+    return found.select("page_id", F.col("found_language").alias("language"), F.col("language_confidence").alias("confidence"),
+                        F.col("language_accepted").alias("accepted"))
