@@ -31,7 +31,7 @@ AROUND = np.append(np.arange(-SIDE, 0), ANCHOR + np.arange(SIDE))
 RECORD = 10 + len(AROUND)
 CHUNK_BYTES = 1 << 20
 #: Text bytes whose anchors one shard takes, about a tenth as many.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 NO_ID = np.iinfo(np.int64).max
 
@@ -137,16 +137,18 @@ def settle(records: np.ndarray, ids: np.ndarray) -> np.ndarray:
     same = hashes[1:] == hashes[:-1]
     open_ = np.flatnonzero(np.append(same, False) | np.append(False, same))
     if len(open_):
-        count = rows[open_, 9].astype(np.int64)
-        owner, step = np.repeat(open_, count), ragged(np.zeros(len(count), np.int64), count)
-        before = rows[owner, 8].astype(np.int64) - step
-        sides = rows[owner[:, None], 10 + (SIDE - before)[:, None] + np.arange(SIDE)]
-        suffixes = as_keys(np.hstack([rows[owner, :8], before.astype(np.uint8)[:, None], sides]))
-        _, group = np.unique(suffixes, return_inverse=True)
-        first = np.full(group.max() + 1, NO_ID)
-        np.minimum.at(first, group, least[owner])
         bits = np.zeros(len(distinct), np.int64)
-        np.add.at(bits, owner, np.where(first[group] < least[owner], 1 << step, 0))
+        for before in range(SPREAD):   # windows are alike only if the anchor lies at one place in them
+            step = rows[open_, 8].astype(np.int64) - before
+            has = (step >= 0) & (step < rows[open_, 9])
+            own, step = open_[has], step[has]
+            if not len(own):
+                continue
+            begin = 10 + SIDE - before
+            _, group = np.unique(as_keys(np.hstack([rows[own, :8], rows[own, begin:begin + SIDE]])), return_inverse=True)
+            first = np.full(group.max() + 1, NO_ID)
+            np.minimum.at(first, group, least[own])
+            bits[own] |= np.where(first[group] < least[own], 1 << step, 0)
         out |= bits[number]
     return out
 
