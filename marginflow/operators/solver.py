@@ -197,7 +197,7 @@ def minimise(problems: dict[Hashable, Problem], evaluate: Evaluate,
                 p.theta = theta
                 p.converged = bool(small)
                 if st["stage"] + 1 < len(p.schedule()):
-                    st.update(stage=st["stage"] + 1, base=None, alpha=1.0, iters=0)
+                    st.update(stage=st["stage"] + 1, base=None, alpha=1.0, iters=0, search=False)
                 else:
                     del active[key]
         _grid_line_search(active, evaluate)

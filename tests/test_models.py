@@ -81,7 +81,7 @@ def test_table_fit_equals_in_memory_fit(spark):
     rows = [(5, [float(v) for v in xi], int(yi)) for xi, yi in zip(x, y)]
     samples = spark.createDataFrame(rows, "feed_id long, features array<double>, label int").repartition(4)
     settings = spark.createDataFrame([(5, 3, 0.5)], "feed_id long, n_features int, c_value double")
-    for spec in (training.SVM, training.LOGISTIC_L2):
+    for spec in (training.SVM, training.SVM_HINGE, training.SVM_L1, training.LOGISTIC_L2):
         table = training.fit_table(samples, settings, spec).first()
         local = training.fit_one(x, y, spec, 0.5)
         scale = max(1.0, np.abs(np.array(local["coef"])).max())
