@@ -8,6 +8,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marginflow.llm.decontamination import find_benchmark
 from marginflow.llm.language_id import fit_language_model, identify_languages
@@ -36,7 +37,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     return without(docs, groups.where("doc_id <> component_id"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def whole_characters(data: pd.Series) -> pd.Series:
     """Text of bytes, without characters that a removed string has cut."""
     return data.map(lambda b: bytes(b).decode("utf-8", "ignore"))
