@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginflow.llm.texts import text_slices
+from marginflow.llm.texts import stored, text_slices
 
 GRAMS = 1 << 16
 #: Lower-case letters and non-ASCII bytes; everything else parts words.
@@ -115,6 +115,9 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: Column, host
                 held, size = [], 0
         return pd.Series(out + (list(model.score(held)) if held else []), dtype=object)
 
+    # texts are scored once in each pass: the planner repeats no nondeterministic function to filter earlier
+    likelihood = likelihood.asNondeterministic()
+
     def named(code: Column | None, right: float, language: str) -> Column:
         known = (nothing if code is None else F.lower(code)).isin(*languages)
         wrong = (1 - right) / max(len(languages) - 1, 1)
@@ -132,7 +135,7 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: Column, host
     known = seen.where(F.col("_score")[len(languages)] >= model.least_mean).where(F.col("_score")[len(languages)] < 0)
     first = known.select("_host", "_parent", posterior([F.col("_evidence")[i] for i in range(len(languages))]).alias("p"))
     sums = [F.sum(F.col("p")[i]).alias(f"p{i}") for i in range(len(languages))]
-    hosts = first.groupBy("_host", "_parent").agg(*sums)
+    hosts = stored(first.groupBy("_host", "_parent").agg(*sums), "host-languages")
     every = hosts.agg(*[F.sum(f"p{i}") for i in range(len(languages))]).first()
     total = sum(x or 0.0 for x in every)
     overall = [((x or 0.0) + 1) / (total + len(languages)) for x in every]
