@@ -16,6 +16,7 @@ they came from and cross into Python as Arrow batches.
 from __future__ import annotations
 
 import json
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ FIELD_TYPE = StructType([
     StructField("kind", StringType()),
     StructField("num", DoubleType()),
     StructField("ival", LongType()),
+    # the key stands earlier in the record as well
+    StructField("repeated", BooleanType()),
 ])
 MEMBER_TYPE = StructType([
     StructField("position", IntegerType()),
@@ -49,6 +52,57 @@ class _Obj(list):
     """A JSON object as its list of (key, value) pairs, repeated keys kept."""
 
 
+#: An integer of more digits is beyond every double, and Python reads none of over 4300 digits.
+_MAX_DIGITS = 400
+_json_parts = re.compile(r'"(?:[^"\\]|\\.)*"|[{}\[\]]|[^"{}\[\]]+|"', re.DOTALL).finditer
+
+
+def _integer(digits: str) -> int:
+    return int(digits) if len(digits) < _MAX_DIGITS else 10 ** _MAX_DIGITS
+
+
+def _loads(text: str):
+    return json.loads(text, object_pairs_hook=_Obj, parse_int=_integer)
+
+
+def _shallow(text: str) -> str:
+    """JSON text with everything inside the values of records emptied, each level checked by itself.
+
+    Records ignore what their objects and arrays hold, which may be nested deeper than the JSON reader can follow.
+    """
+    open_: list[list[str]] = [[]]
+    for part in _json_parts(text):
+        if part[0] in ("{", "["):
+            open_.append([part[0]])
+        elif part[0] in ("}", "]"):
+            whole = "".join(open_.pop()) + part[0]
+            if not open_:
+                raise ValueError("a bracket closes nothing")
+            if len(open_) > 2:
+                _loads(whole)
+                whole = whole[0] + whole[-1]
+            open_[-1].append(whole)
+        else:
+            open_[-1].append(part[0])
+    if len(open_) > 1:
+        raise ValueError("a bracket stays open")
+    return "".join(open_[0])
+
+
+def _text(key: str) -> str:
+    """The key as valid Unicode: half a surrogate pair, which JSON can spell but UTF-8 can't, stays an escape."""
+    return key if key.isascii() else key.encode("utf-8", "backslashreplace").decode()
+
+
+def _fields(pairs: list) -> list[dict]:
+    seen: set[str] = set()
+    out = []
+    for key, v in pairs:
+        out.append(_field(_text(key), v) | {"repeated": key in seen})
+        seen.add(key)
+    return out
+
+
 def _field(key: str, v) -> dict:
     if v is None:
         return {"key": key, "kind": "null", "num": None, "ival": None}
@@ -75,16 +129,19 @@ def tokenize_line(text: str | None) -> tuple[str, int | None, list | None]:
     if text is None or text.strip() == "":
         return "empty", None, None
     try:
-        doc = json.loads(text, object_pairs_hook=_Obj)
-    except (ValueError, RecursionError):
+        try:
+            doc = _loads(text)
+        except RecursionError:
+            doc = _loads(_shallow(text))
+    except ValueError:
         return "not_json", None, None
     if not isinstance(doc, _Obj):
         return "not_object", None, None
     members = []
     for pos, (key, val) in enumerate(doc):
         rec = isinstance(val, _Obj)
-        members.append({"position": pos, "row_key": key, "is_record": rec,
-                        "fields": [_field(k, v) for k, v in val] if rec else None})
+        members.append({"position": pos, "row_key": _text(key), "is_record": rec,
+                        "fields": _fields(val) if rec else None})
     return "object", len(doc), members
 
 

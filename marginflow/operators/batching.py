@@ -111,24 +111,21 @@ def drop_single_class_batches(batched: DataFrame) -> DataFrame:
 def batch_manifest(kept_rows: DataFrame) -> DataFrame:
     """Per kept batch: ordinal among the feed's kept batches, total kept, rows, classes.
 
-    The ordinal window runs over the per-batch summary (one row per batch),
-    never over sample rows.
+    The summary has one row per batch.  Batches are numbered in ranges of
+    4096 batch ids plus the range's offset, so no task orders a whole feed.
     """
     per_batch = kept_rows.groupBy("feed_id", "batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.size(F.collect_set("label")).cast("int").alias("n_classes"))
-    by_feed = Window.partitionBy("feed_id")
-    return per_batch.select(
-        "feed_id", "batch_id",
-        F.row_number().over(by_feed.orderBy("batch_id")).cast("long").alias("ordinal"),
-        F.count(F.lit(1)).over(by_feed).cast("long").alias("total"),
-        "n_rows", "n_classes")
+    totals = per_batch.groupBy("feed_id").agg(F.count(F.lit(1)).alias("total"))
+    keyed = per_batch.withColumn("_key", F.lpad(F.hex("batch_id"), 16, "0"))
+    return (number_in_order(keyed, "feed_id", "_key", ["batch_id"], out="_pos", bucket_digits=13)
+            .join(totals, "feed_id")
+            .select("feed_id", "batch_id", (F.col("_pos") + 1).alias("ordinal"), "total", "n_rows", "n_classes"))
 
 
 def repeat_epochs(df: DataFrame, epochs: int) -> DataFrame:
     """Each row once per epoch 0 .. epochs-1: a bounded repetition with no reshuffle."""
     if not isinstance(epochs, int) or epochs < 1:
         raise ValueError(f"epochs must be an integer of at least 1, got {epochs!r}")
-    spark = df.sparkSession
-    rounds = spark.range(epochs).select(F.col("id").cast("int").alias("epoch"))
-    return df.crossJoin(F.broadcast(rounds))
+    return df.select("*", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"))

@@ -20,7 +20,7 @@ def model_kind(name: Column) -> Column:
     Names are compared after trimming and lower-casing; null selects the
     default.  Unknown names give null rather than silently picking a model.
     """
-    norm = F.lower(F.trim(name))
+    norm = F.lower(F.regexp_replace(name, r"^\s+|\s+\z", ""))
     return (F.when(name.isNull(), F.lit(DEFAULT_KIND))
             .when(norm.isin(*SUPPORTED_KINDS), norm)
             .otherwise(F.lit(None).cast("string")))

@@ -7,8 +7,8 @@ row per class the highest score wins and ties go to the first row, which is
 the smallest class.  Scores are computed with array expressions inside the
 JVM, so scoring is a narrow map over the samples.
 
-Model tables are small (one row per feed and version), so they are
-broadcast to the samples; samples are never shuffled for scoring.
+Model tables are usually small (one row per feed and version), which the
+planner sees from their size and then shuffles no samples for scoring.
 """
 
 from __future__ import annotations
@@ -64,11 +64,11 @@ def score_samples(samples: DataFrame, models: DataFrame, carry: tuple[str, ...]
 
     ``samples`` has feed_id and features; ``models`` one or more rows per
     feed with classes, coef, intercept and the ``carry`` columns, which are
-    kept.  The model side is a bounded table and is broadcast.
+    kept.  Samples meet their models by feed.
     """
     m = models.select("feed_id", *carry, "classes", "coef", "intercept",
                       F.size(F.element_at("coef", 1)).alias("_width"))
-    joined = samples.join(F.broadcast(m), "feed_id")
+    joined = samples.join(m, "feed_id")
     return (joined.where(well_formed(F.col("features"), F.col("_width")))
             .withColumn("prediction", predict(F.col("features"), F.col("classes"), F.col("coef"),
                                               F.col("intercept")))
@@ -82,7 +82,7 @@ def registry_check(registry: DataFrame, feeds: DataFrame, valid: DataFrame) -> D
     """
     feed_classes = valid.groupBy("feed_id").agg(F.collect_set("label").alias("_feed_classes"))
     cfg = feeds.select("feed_id", F.col("n_features").alias("_declared"), F.lit(True).alias("_known"))
-    r = (registry.join(F.broadcast(cfg), "feed_id", "left")
+    r = (registry.join(cfg, "feed_id", "left")
          .join(feed_classes, "feed_id", "left"))
     feed_cls = F.coalesce(F.col("_feed_classes"), F.array().cast("array<int>"))
     n_missing = F.size(F.filter(feed_cls, lambda c: ~F.array_contains(F.col("classes"), c)))

@@ -85,8 +85,12 @@ def label_value(fields: Column) -> Column:
 
 def _first_occurrences(fields: Column) -> Column:
     """Fields whose key has not appeared earlier in the record."""
-    keys = F.transform(fields, lambda f: f["key"])
-    return F.filter(fields, lambda f, i: F.array_position(keys, f["key"]) == i + 1)
+    return F.filter(fields, lambda f: ~f["repeated"])
+
+
+def _feature_number(f: Column) -> Column:
+    """The digits after 'feature-'."""
+    return F.substring(f["key"], F.lit(len(FEATURE_PREFIX) + 1), F.length(f["key"]))
 
 
 def _number_value(f: Column) -> Column:
@@ -97,7 +101,7 @@ def numeric_features(fields: Column) -> tuple[Column, Column]:
     """(keys, values) of 'feature-N' keys in ascending N, first value of a repeated key."""
     feats = F.filter(_first_occurrences(fields), lambda f: f["key"].rlike(FEATURE_KEY))
     keyed = F.transform(feats, lambda f: F.struct(
-        F.substring(f["key"], len(FEATURE_PREFIX) + 1, 1 << 20).try_cast("decimal(38,0)").alias("n"),
+        _feature_number(f).try_cast("decimal(38,0)").alias("n"),
         f["key"].alias("key"), _number_value(f).alias("v")))
     ordered = F.sort_array(keyed)
     return F.transform(ordered, lambda s: s["key"]), F.transform(ordered, lambda s: s["v"])
@@ -113,15 +117,14 @@ def text_order_features(fields: Column) -> tuple[Column, Column]:
 
 def record_reason(is_record: Column, fields: Column, width: Column) -> Column:
     """First rule a record breaks, or null when it is accepted."""
-    keys = F.transform(fields, lambda f: f["key"])
     feats = F.filter(fields, lambda f: f["key"].rlike(FEATURE_KEY))
     canonical = F.forall(feats, lambda f: f["key"].rlike(CANONICAL_FEATURE_KEY) & (
-        F.substring(f["key"], len(FEATURE_PREFIX) + 1, 1 << 20).try_cast("long") < width))
+        _feature_number(f).try_cast("long") < width))
     finite = F.forall(feats, lambda f: f["kind"].isin("int", "float") & f["num"].isNotNull()
                       & ~F.isnan(f["num"]) & (F.abs(f["num"]) != F.lit(float("inf"))))
     status = label_status(fields)
     return (F.when(~is_record, "not_object")
-            .when(F.size(keys) != F.size(F.array_distinct(keys)), "repeated_key")
+            .when(F.exists(fields, lambda f: f["repeated"]), "repeated_key")
             .when(status == "missing", "label_missing")
             .when(status != "ok", "label_invalid")
             .when(width.isNull() | (F.size(feats) != width) | ~canonical, "feature_keys")
@@ -136,10 +139,10 @@ def decoded_features(fields: Column) -> Column:
 def classify_records(members: DataFrame, feeds: DataFrame) -> DataFrame:
     """Members with ``reason`` (null when accepted), ``features`` and ``label``.
 
-    ``feeds`` is the fixed-size feed table; the planner broadcasts it.
+    ``feeds`` gives each feed's declared width.
     """
     widths = feeds.select("feed_id", F.col("n_features").alias("_width"))
-    m = members.join(F.broadcast(widths), "feed_id", "left")
+    m = members.join(widths, "feed_id", "left")
     reason = record_reason(F.col("is_record"), F.col("fields"), F.col("_width"))
     return (m.withColumn("reason", reason)
             .withColumn("features", F.when(F.col("reason").isNull(), decoded_features(F.col("fields"))))

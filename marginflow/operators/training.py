@@ -21,6 +21,7 @@ the larger class) and one per class for three or more.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,6 +80,17 @@ SVM_L1 = ModelSpec(penalty="l1")
 LOGISTIC_L2 = ModelSpec(kind="logistic", loss=LOGISTIC)
 
 
+@dataclass(frozen=True)
+class CustomModel:
+    """A classifier of the user's own, fitted and scored per group like the built-in ones.
+
+    ``fit(features, labels, c)`` returns a model of any kind and ``predict(model, features)`` a label per row.
+    """
+
+    fit: Callable[[np.ndarray, np.ndarray, float], object]
+    predict: Callable[[object, np.ndarray], np.ndarray]
+
+
 def spec_for_kind(kind: str) -> ModelSpec:
     """The default model of a resolved kind name."""
     return {"svm": SVM, "logistic": LOGISTIC_L2}[kind]
@@ -208,7 +220,21 @@ def fit_one(x: np.ndarray, labels: np.ndarray, spec: ModelSpec, c: float) -> dic
     return out
 
 
-def fit_batches(rows: DataFrame, spec: ModelSpec, group_cols=("feed_id", "batch_id")) -> DataFrame:
+def fit_custom(x: np.ndarray, labels: np.ndarray, model: CustomModel, c: float) -> dict:
+    """:func:`fit_one` for a user's classifier: the same guard and scores, but no weights."""
+    classes = np.unique(labels)
+    if len(classes) < 2:
+        return fit_one(x, labels, SVM, c)
+    pred = np.asarray(model.predict(model.fit(x, labels, c), x)).astype(int)
+    pairs, counts = np.unique(np.stack([labels, pred], axis=1), axis=0, return_counts=True)
+    acc, prec, rec, f1 = confusion_scores(labels, pred)
+    return {"n": int(len(labels)), "classes": [int(v) for v in classes], "coef": [], "intercept": [],
+            "objective": None, "n_iter": 0, "status": STATUS_OK,
+            "confusion": [{"label": int(a), "prediction": int(b), "n": int(k)} for (a, b), k in zip(pairs, counts)],
+            "accuracy": acc, "precision": prec, "recall": rec, "f1": f1}
+
+
+def fit_batches(rows: DataFrame, spec: ModelSpec | CustomModel, group_cols=("feed_id", "batch_id")) -> DataFrame:
     """One model per group of ``rows`` (feed_id, batch key, features, label, c_value).
 
     Returns one row per group in :data:`BATCH_MODEL_SCHEMA`, keyed by
@@ -216,11 +242,12 @@ def fit_batches(rows: DataFrame, spec: ModelSpec, group_cols=("feed_id", "batch_
     Only the needed columns enter the Python workers.
     """
     feed_col, batch_col = group_cols
+    fit = fit_custom if isinstance(spec, CustomModel) else fit_one
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         x = np.vstack(pdf["features"].to_numpy()).astype(float)
         c = float(pdf["c_value"].iloc[0])
-        res = fit_one(x, pdf["label"].to_numpy().astype(int), spec, c)
+        res = fit(x, pdf["label"].to_numpy().astype(int), spec, c)
         res["feed_id"] = int(pdf[feed_col].iloc[0])
         res["batch_id"] = int(pdf[batch_col].iloc[0])
         return pd.DataFrame([res])
@@ -239,7 +266,7 @@ def batch_weight_rows(models: DataFrame) -> DataFrame:
     return models.where(F.col("status") != STATUS_SINGLE_CLASS).select(
         "feed_id", "batch_id", "classes",
         F.posexplode(F.arrays_zip("coef", "intercept")).alias("row", "w")).select(
-        "feed_id", "batch_id",
+        "feed_id", "batch_id", "classes",
         F.when(F.size("classes") == 2, F.element_at("classes", 2))
          .otherwise(F.element_at("classes", F.col("row") + 1)).alias("class_label"),
         F.col("w.coef").alias("coef"), F.col("w.intercept").alias("intercept"))
@@ -320,7 +347,7 @@ def blocked(samples: DataFrame, sizes: dict[int, int]) -> DataFrame:
 
     A small feed stays whole in one partition, so its local fit is already
     the global one; a feed holding a large share of all rows is salted into
-    blocks by a hash of its values, which keeps every partition bounded.
+    blocks by a hash of the whole row, its id included, so equal values spread too.
     """
     spark = samples.sparkSession
     blocks = spark.createDataFrame(
@@ -328,11 +355,11 @@ def blocked(samples: DataFrame, sizes: dict[int, int]) -> DataFrame:
         "feed_id long, _blocks int")
     total = sum(max(1, -(-n // BLOCK_ROWS)) for n in sizes.values())
     n_parts = max(1, min(total, max(spark.sparkContext.defaultParallelism, total)))
-    salt = F.pmod(F.xxhash64("features", "label"), F.col("_blocks"))
-    return (samples.join(F.broadcast(blocks), "feed_id")
+    salt = F.pmod(F.xxhash64(*samples.columns), F.col("_blocks"))
+    return (samples.join(blocks, "feed_id")
             .withColumn("_block", salt)
             .repartition(n_parts, "feed_id", "_block")
-            .drop("_blocks", "_block"))
+            .select("feed_id", "features", "label"))
 
 
 # Newton iterations of each partition-local fit that only seeds the global one.
@@ -386,7 +413,7 @@ def warm_start(samples: DataFrame, classes: dict[int, np.ndarray], problems: dic
             yield pd.DataFrame({"problem": out_p, "w": out_n, "theta": out_t})
 
     sizes = samples.groupBy("feed_id").agg(F.count(F.lit(1)).alias("_n_feed"))
-    fits = (samples.join(F.broadcast(sizes), "feed_id")
+    fits = (samples.join(sizes, "feed_id")
             .mapInPandas(local_fits, "problem int, w double, theta array<double>"))
     means = fits.groupBy("problem").agg(
         Summarizer.mean(array_to_vector("theta"), F.col("w")).alias("m")).collect()
@@ -410,7 +437,8 @@ def fit_table(samples: DataFrame, settings: DataFrame, spec: ModelSpec) -> DataF
     afterwards; a lost executor only means its blocks are recomputed.
     """
     spark = samples.sparkSession
-    slim = samples.select("feed_id", "features", F.col("label").cast("int"))
+    ids = [c for c in samples.columns if c == "obs_id"]
+    slim = samples.select("feed_id", *ids, "features", F.col("label").cast("int"))
     # One row per feed: the feed's classes and size, combined map-side.
     summary = slim.groupBy("feed_id").agg(
         F.array_sort(F.collect_set("label")).alias("classes"),

@@ -7,19 +7,18 @@ Three families, all over the same valid samples:
 * per feed: one model per feed over all of its samples, fitted by Newton
   iterations whose sums are Spark aggregations (no task holds a feed);
 * published models: the model registry is scored on held-out samples with
-  array expressions inside the JVM, the registry broadcast as a small table.
+  array expressions inside the JVM, joined by feed.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginflow.operators import config, evaluation, metrics, samples, training
 from marginflow.operators.training import ModelSpec
 from marginflow.plans import preparation
-from marginflow.sources.tables import load
+from marginflow.sources.tables import load, saved, scratch_dir
 
 METRICS = ["accuracy", "precision", "recall", "f1"]
 
@@ -40,7 +39,7 @@ def _settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_feed_models(spark: SparkSession, data_dir: str, spec: ModelSpec) -> DataFrame:
     """One model per feed with two or more classes (classes, coef rows, intercepts)."""
-    return training.fit_table(_valid(spark, data_dir), _settings(spark, data_dir), spec)
+    return saved(training.fit_table(_valid(spark, data_dir), _settings(spark, data_dir), spec), "feed-models")
 
 
 def _weight_table(models: DataFrame, with_objective: bool = False) -> DataFrame:
@@ -88,7 +87,7 @@ def logistic_fit_penalties(spark: SparkSession, data_dir: str, penalty: str = "e
 
 
 def scored_training_rows(valid: DataFrame, models: DataFrame) -> DataFrame:
-    """Valid samples of feeds with a model, predicted by that model (broadcast)."""
+    """Valid samples of feeds with a model, predicted by that model."""
     return evaluation.score_samples(valid, models.select("feed_id", "classes", "coef", "intercept"))
 
 
@@ -124,7 +123,7 @@ def test_samples(holdout: DataFrame, feeds: DataFrame) -> DataFrame:
     """Labelled held-out samples of the feed's declared width, all elements finite."""
     width = feeds.select("feed_id", F.col("n_features").alias("_w"))
     return (holdout.where(F.col("label").isNotNull())
-            .join(F.broadcast(width), "feed_id")
+            .join(width, "feed_id")
             .where(evaluation.well_formed(F.col("features"), F.col("_w")))
             .drop("_w"))
 
@@ -142,12 +141,15 @@ def evaluate_feed_models(spark: SparkSession, data_dir: str, spec: ModelSpec,
 
 
 def evaluate_models_on(tests: DataFrame, models: DataFrame, single_class_guard: bool) -> DataFrame:
-    """Metrics per feed of ``models`` (one per feed) on ``tests``, optionally guarded."""
+    """Metrics per feed of ``models`` (one per feed) on ``tests``, optionally guarded.
+
+    The predictions and the confusion counts are written as tables.
+    """
     m = models.select("feed_id", "classes", "coef", "intercept")
-    scored = evaluation.score_samples(tests, m)
-    counts = metrics.confusion_counts(scored, ["feed_id"])
+    scored = saved(evaluation.score_samples(tests, m), "holdout-predictions")
+    counts = saved(metrics.confusion_counts(scored, ["feed_id"]), "holdout-confusion")
     wm = metrics.weighted_metrics(counts, ["feed_id"])
-    labels = (tests.join(F.broadcast(m.select("feed_id")), "feed_id")
+    labels = (tests.join(m.select("feed_id"), "feed_id")
               .groupBy("feed_id").agg(F.count_distinct("label").alias("_k")))
     out = wm.join(labels, "feed_id")
     guard = (F.col("_k") < 2) if single_class_guard else F.lit(False)
@@ -188,7 +190,7 @@ def train_feed_models(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = []
     for kind in config.SUPPORTED_KINDS:
         settings = cfg.where(F.col("kind") == kind)
-        fits.append(training.fit_table(valid, settings, training.spec_for_kind(kind))
+        fits.append(training.fit_table(valid.join(settings, "feed_id", "left_semi"), settings, training.spec_for_kind(kind))
                     .select("feed_id", "coef", "intercept"))
     fitted = fits[0].unionByName(fits[1])
     summary = valid.groupBy("feed_id").agg(
@@ -198,12 +200,15 @@ def train_feed_models(spark: SparkSession, data_dir: str) -> DataFrame:
     status = (F.when(F.col("kind").isNull(), "unknown_model")
               .when(F.size("classes") < 2, "single_class").otherwise("ok"))
     ok = status == "ok"
-    return (summary.join(cfg.select("feed_id", "kind"), "feed_id")
+    models = (summary.join(cfg.select("feed_id", "kind"), "feed_id")
             .join(versions, "feed_id", "left").join(fitted, "feed_id", "left")
             .select("feed_id", "kind", status.alias("status"),
                     (F.coalesce("_v", F.lit(0)) + 1).cast("int").alias("version"),
                     "classes", F.when(ok, F.col("coef")).alias("coef"),
                     F.when(ok, F.col("intercept")).alias("intercept"), "n_train"))
+    table = scratch_dir(spark, "model-table")
+    publish_models(models, table)
+    return spark.read.schema(models.schema).parquet(table).select(models.columns)
 
 
 def publish_models(models: DataFrame, table_path: str) -> None:
@@ -220,8 +225,8 @@ def publish_models(models: DataFrame, table_path: str) -> None:
 # ---------------------------------------------------------------- per batch
 
 def fit_kept_batches(spark: SparkSession, data_dir: str, spec: ModelSpec) -> DataFrame:
-    """One model per kept batch, with its training metrics and confusion counts."""
-    return training.fit_batches(preparation.kept_batches(spark, data_dir), spec)
+    """The written table of one model per kept batch, with its training metrics and confusion counts."""
+    return saved(training.fit_batches(preparation.kept_batches(spark, data_dir), spec), "batch-models")
 
 
 def _batch_weights(models: DataFrame) -> DataFrame:
@@ -262,20 +267,6 @@ def batch_confusion_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.full_confusion(counts, ["feed_id", "batch_id"])
 
 
-def write_batch_outputs(models: DataFrame, out_dir: str) -> None:
-    """Write the per-batch model table and the per-batch metrics table from one fit.
-
-    The fitted rows are persisted so the two writes do not fit twice.
-    """
-    models = models.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _batch_weights(models).write.mode("overwrite").parquet(f"{out_dir}/batch_models")
-        models.select("feed_id", "batch_id", "n", *METRICS).write.mode("overwrite").parquet(
-            f"{out_dir}/batch_metrics")
-    finally:
-        models.unpersist()
-
-
 # ---------------------------------------------------------------- published models
 
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,7 +353,7 @@ def holdout_class_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = evaluation.latest_models(_registry(spark, data_dir)).select("feed_id", "classes")
     per_label = (_holdout(spark, data_dir).where(F.col("label").isNotNull())
                  .groupBy("feed_id", "label").agg(F.count(F.lit(1)).alias("n")))
-    return per_label.join(F.broadcast(latest), "feed_id").select(
+    return per_label.join(latest, "feed_id").select(
         "feed_id", F.col("label").cast("int"), "n",
         F.array_contains("classes", F.col("label")).alias("known"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginflow.operators import batching, config, payloads
-from marginflow.sources.tables import load
+from marginflow.sources.tables import load, saved
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +73,10 @@ def decode_payload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines and rejected records with one reason each."""
     carry = ["line_id", "feed_id"]
-    lines = payloads.line_rejections(parsed_lines(spark, data_dir), carry)
-    recs = (classified_records(spark, data_dir).where(F.col("reason").isNotNull())
+    parsed = saved(parsed_lines(spark, data_dir).drop("value"), "parsed-lines")
+    lines = payloads.line_rejections(parsed, carry)
+    members = payloads.explode_members(parsed, carry)
+    recs = (payloads.classify_records(members, load(spark, data_dir, "feeds")).where(F.col("reason").isNotNull())
             .select(*carry, "row_key", "reason"))
     return lines.unionByName(recs)
 
@@ -86,10 +88,11 @@ def dedupe_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     are combined map-side and no window holds a group.
     """
     first = F.min(F.struct("received_at", "line_id"))
-    return (_lines(spark, data_dir).groupBy("feed_id", "value")
-            .agg(first.alias("f"), F.count(F.lit(1)).alias("copies"))
-            .select(F.col("f.line_id").alias("line_id"), "feed_id",
-                    F.col("f.received_at").alias("received_at"), "copies"))
+    distinct = (_lines(spark, data_dir).groupBy("feed_id", "value")
+                .agg(first.alias("f"), F.count(F.lit(1)).alias("copies"))
+                .select(F.col("f.line_id").alias("line_id"), "feed_id",
+                        F.col("f.received_at").alias("received_at"), "copies", "value"))
+    return saved(distinct, "distinct-payload-lines").drop("value")
 
 
 def key_order_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +105,7 @@ def key_order_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_records"),
         F.count(F.when(differs, 1)).alias("n_differ"))
     cfg = load(spark, data_dir, "feeds").select("feed_id", "n_features")
-    return per_feed.join(F.broadcast(cfg), "feed_id").select(
+    return per_feed.join(cfg, "feed_id").select(
         "feed_id", F.col("n_features").cast("int"), "n_records", "n_differ")
 
 
@@ -140,7 +143,7 @@ def window_start(ts, interval_s) -> F.Column:
 def with_windows(df: DataFrame, feeds: DataFrame) -> DataFrame:
     """Rows with ``window_start`` of their feed's stream interval (null: 2 s)."""
     cfg = feeds.select("feed_id", F.coalesce("interval_s", F.lit(config.DEFAULT_INTERVAL_S)).alias("_interval"))
-    return (df.join(F.broadcast(cfg), "feed_id", "left")
+    return (df.join(cfg, "feed_id", "left")
             .withColumn("window_start", window_start(F.col("received_at"),
                                                      F.coalesce("_interval", F.lit(config.DEFAULT_INTERVAL_S))))
             .drop("_interval"))
@@ -174,11 +177,12 @@ def single_class_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and UTC arrival day: lines, lines rejected whole, samples and rejected records."""
     day = utc_day(F.col("received_at"))
-    parsed = parsed_lines(spark, data_dir)
+    parsed = saved(parsed_lines(spark, data_dir).drop("value"), "parsed-lines")
     lines = parsed.groupBy("feed_id", day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("line_status") != "object", 1)).alias("n_rejected_lines"))
-    recs = classified_records(spark, data_dir).groupBy("feed_id", day.alias("day")).agg(
+    members = payloads.explode_members(parsed, ["line_id", "feed_id", "received_at"])
+    recs = payloads.classify_records(members, load(spark, data_dir, "feeds")).groupBy("feed_id", day.alias("day")).agg(
         F.count(F.when(F.col("reason").isNull(), 1)).alias("n_samples"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_rejected_records"))
     return (lines.join(recs, ["feed_id", "day"], "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marginflow.operators import batching, config, payloads, samples
 from marginflow.sources import csv_lines
-from marginflow.sources.tables import load
+from marginflow.sources.tables import load, saved, scratch_dir, write_payload_lines
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +19,13 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status and integer label of every distinct observation."""
-    return samples.validate_observations(load(spark, data_dir, "observations"), load(spark, data_dir, "feeds"))
+    """Status and integer label of every distinct observation.
+
+    The checked rows are written as one table in parts by status: ``ok`` holds the valid samples, the others the quarantine.
+    """
+    checked = samples.checked_observations(load(spark, data_dir, "observations"), load(spark, data_dir, "feeds"))
+    kept = checked.select("obs_id", "feed_id", "source_file", "line_no", "features", "label", "status")
+    return saved(kept, "checked-observations", ("status",)).select("obs_id", "feed_id", "status", "label")
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,23 +112,34 @@ def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return batching.batch_manifest(kept_batches(spark, data_dir))
 
 
-def emit_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def emitted(lines: DataFrame, order: str) -> DataFrame:
+    """``lines`` as a table, after writing them as text files per feed in ``order`` as well."""
+    lines = saved(lines, "payloads")
+    write_payload_lines(lines, scratch_dir(lines.sparkSession, "payload-lines"), order)
+    return lines
+
+
+def batch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON payload line per kept batch."""
     return payloads.encode_batches(kept_batches(spark, data_dir))
 
 
+def emit_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the payload lines of every feed's kept batches in batch order."""
+    return emitted(batch_payloads(spark, data_dir), "batch_id")
+
+
 def emit_payloads_epochs(spark: SparkSession, data_dir: str, epochs: int = 3) -> DataFrame:
     """The payloads repeated for ``epochs`` epochs, numbered in emission order per feed.
 
-    ``seq`` is epoch * (kept batches of the feed) + rank of the batch; the
-    rank comes from a window over one row per kept batch.
+    ``seq`` is epoch * (kept batches of the feed) + rank of the batch.
     """
-    pay = emit_payloads(spark, data_dir)
+    pay = batch_payloads(spark, data_dir)
     manifest = batching.batch_manifest(kept_batches(spark, data_dir)).select("feed_id", "batch_id", "ordinal",
                                                                              "total")
     rep = batching.repeat_epochs(pay.join(manifest, ["feed_id", "batch_id"]), epochs)
     seq = F.col("epoch").cast("long") * F.col("total") + F.col("ordinal") - 1
-    return rep.select("feed_id", "epoch", "batch_id", seq.alias("seq"), "value")
+    return emitted(rep.select("feed_id", "epoch", "batch_id", seq.alias("seq"), "value"), "seq")
 
 
 def payload_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,13 +163,14 @@ def payload_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- CSV uploads
 
 def ingest_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted CSV data lines typed into features and target."""
-    return csv_lines.ingest(load(spark, data_dir, "csv_uploads"))
+    """Write the accepted CSV data lines, typed into features and target, and the quarantine of the others."""
+    csv_quarantine(spark, data_dir)
+    return saved(csv_lines.ingest(load(spark, data_dir, "csv_uploads")), "csv-samples")
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected CSV data lines with their reason."""
-    return csv_lines.quarantine(load(spark, data_dir, "csv_uploads"))
+    return saved(csv_lines.quarantine(load(spark, data_dir, "csv_uploads")), "csv-quarantine")
 
 
 def csv_header_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,14 +189,19 @@ def csv_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = csv_lines.ingest(load(spark, data_dir, "csv_uploads")).where(samples.is_finite(F.col("target")))
     label = F.when(F.col("target_kind") == "continuous", samples.bin_target(F.col("target"))) \
         .otherwise(samples.truncate_label(F.col("target")))
-    return (rows.join(F.broadcast(cfg), "feed_id")
+    return (rows.join(cfg, "feed_id")
             .select("feed_id", "file_path", "line_no", "features", label.cast("int").alias("label")))
 
 
-def emit_csv_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload lines built from uploaded CSV files, shuffled and batched as the sender does."""
     rows = csv_samples(spark, data_dir).withColumn(
         "sort_key", batching.shuffle_key(batching.SEED, F.col("file_path"), F.col("line_no")))
     numbered = batching.number_in_order(rows, "feed_id", "sort_key", ["file_path", "line_no"])
     batched = batching.assign_batches(numbered, load(spark, data_dir, "feeds"))
     return payloads.encode_batches(batching.kept_batch_rows(batched))
+
+
+def emit_csv_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the payload lines of uploaded CSV files in batch order."""
+    return emitted(csv_payloads(spark, data_dir), "batch_id")

@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marginflow.operators import config, evaluation, metrics, training
-from marginflow.operators.training import ModelSpec
-from marginflow.plans import model_jobs, payload_stream
+from marginflow.operators import config, metrics, training
+from marginflow.operators.training import CustomModel, ModelSpec
+from marginflow.plans import payload_stream
 from marginflow.plans.payload_stream import utc_day
 from marginflow.sources.tables import load
 
@@ -29,11 +29,11 @@ def window_rows(samples: DataFrame, feeds: DataFrame) -> DataFrame:
     """Accepted samples with window_start, a microsecond window key and the feed's C."""
     cfg = config.resolved_feeds(feeds).select("feed_id", "c_value")
     return (payload_stream.with_windows(samples, feeds)
-            .join(F.broadcast(cfg), "feed_id")
+            .join(cfg, "feed_id")
             .withColumn("window_key", F.unix_micros("window_start")))
 
 
-def fit_windows(rows: DataFrame, spec: ModelSpec) -> DataFrame:
+def fit_windows(rows: DataFrame, spec: ModelSpec | CustomModel) -> DataFrame:
     """One fit per (feed, window): the batch model schema plus window_start."""
     fitted = training.fit_batches(rows, spec, group_cols=("feed_id", "window_key"))
     return (fitted.withColumnRenamed("batch_id", "window_key")
@@ -72,12 +72,12 @@ def model_rows(fitted: DataFrame) -> DataFrame:
 
 
 def window_weight_rows(fitted: DataFrame) -> DataFrame:
-    """Weight rows of the two-or-more-class fits: feed_id, window_start, class_label, coef, intercept."""
+    """Weight rows of the two-or-more-class fits: feed_id, window_start, class_label, coef, intercept, classes."""
     ok = fitted.where(F.col("status") != training.STATUS_SINGLE_CLASS)
     rows = training.batch_weight_rows(ok.withColumnRenamed("window_key", "batch_id")).withColumnRenamed(
         "batch_id", "window_key")
     return rows.select("feed_id", F.timestamp_micros("window_key").alias("window_start"),
-                       F.col("class_label").cast("int"), "coef", "intercept")
+                       F.col("class_label").cast("int"), "coef", "intercept", "classes")
 
 
 def with_latest(weights: DataFrame) -> DataFrame:
@@ -87,21 +87,20 @@ def with_latest(weights: DataFrame) -> DataFrame:
     """
     last = weights.groupBy("feed_id").agg(F.max("window_start").alias("_last"))
     return (weights.join(last, "feed_id")
-            .select("feed_id", "window_start", "class_label", "coef", "intercept",
+            .select("feed_id", "window_start", "class_label", "coef", "intercept", "classes",
                     (F.col("window_start") == F.col("_last")).alias("latest")))
 
 
 def stream_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights fitted on each stream window and the latest model per feed."""
-    return model_rows(stream_fits(spark, data_dir, training.SVM))
+    return model_rows(stream_fits(spark, data_dir, training.SVM)).drop("classes")
 
 
 def latest_stream_models(table: DataFrame) -> DataFrame:
     """One scoring row per feed from the ``latest`` rows of a stream model table.
 
-    Two classes have one weight row whose class_label is the larger class;
-    the smaller one is recorded in ``other_label`` by the writer, or, for a
-    table without it, comes from the fitted classes.
+    Two classes have one weight row whose class_label is the larger class, so
+    the labels come from ``classes``.
     """
     latest = table.where("latest")
     return latest.groupBy("feed_id").agg(
@@ -112,16 +111,6 @@ def latest_stream_models(table: DataFrame) -> DataFrame:
         F.transform("_rows", lambda r: r["intercept"]).alias("intercept"))
 
 
-def stream_latest_model_holdout_eval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out metrics of each feed's latest stream SVM, with the single-class guard."""
-    fitted = stream_fits(spark, data_dir, training.SVM)
-    with_classes = model_rows(fitted).join(
-        fitted.select("feed_id", "window_start", "classes"), ["feed_id", "window_start"])
-    models = latest_stream_models(with_classes)
-    tests = model_jobs.test_samples(load(spark, data_dir, "holdout_samples"), load(spark, data_dir, "feeds"))
-    return model_jobs.evaluate_models_on(tests, models, single_class_guard=True)
-
-
 def metrics_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-line printed report of every trained window."""
     m = stream_train_svm(spark, data_dir)
@@ -129,9 +118,8 @@ def metrics_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                     metrics.report_text(F.col("n"), *[F.col(c) for c in METRICS]).alias("report"))
 
 
-def daily_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and UTC day: windows trained or skipped, samples and mean metrics of the fits."""
-    m = stream_train_svm(spark, data_dir)
+def daily_summary(m: DataFrame) -> DataFrame:
+    """Per feed and UTC day of a metrics table: windows trained or skipped, samples and mean metrics of the fits."""
     day = utc_day(F.col("window_start"))
     ok = F.col("status") == "ok"
     return m.groupBy("feed_id", day.alias("day")).agg(
@@ -164,13 +152,3 @@ def running_means(per_window: DataFrame) -> DataFrame:
             .select("feed_id", "window_start", seen.cast("long").alias("batches_seen"),
                     *[((F.col(f"_o_{c}") + F.sum(c).over(within)) / seen).alias(f"mean_{c}")
                       for c in METRICS]))
-
-
-def running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running count of trained windows and running means of their metrics per feed."""
-    return running_means(stream_train_svm(spark, data_dir))
-
-
-def holdout_scores_by_model(tests: DataFrame, models: DataFrame) -> DataFrame:
-    """Per-sample predictions of ``models`` on ``tests`` (a broadcast model table)."""
-    return evaluation.score_samples(tests, models)

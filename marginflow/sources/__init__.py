@@ -1,5 +1,5 @@
 """Readers for the service's tables and writers for its text sinks."""
 
-from marginflow.sources.tables import load, scratch_dir, write_table
+from marginflow.sources.tables import load, saved, scratch_dir
 
-__all__ = ["load", "scratch_dir", "write_table"]
+__all__ = ["load", "saved", "scratch_dir"]

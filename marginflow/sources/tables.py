@@ -39,10 +39,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), "marginflow", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet; with ``partition_by`` only the partitions present are replaced."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def saved(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as a table of this run below the checkpoint root and read it back: computed once, kept for others."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def write_payload_lines(payloads: DataFrame, folder: str, order: str) -> None:
+    """Write each ``value`` as a line of UTF-8 text, one folder per feed, whose files and lines follow ``order``."""
+    (payloads.repartitionByRange("feed_id", order).sortWithinPartitions("feed_id", order)
+     .select("feed_id", "value").write.partitionBy("feed_id").text(folder))

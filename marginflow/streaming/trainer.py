@@ -3,23 +3,22 @@
 ``readStream`` reads the payload-line table; every micro-batch goes through
 one ``foreachBatch`` handler that
 
-1. decodes the new lines (malformed lines and records go to ``quarantine``),
-2. adds them to the samples of windows still open from earlier micro-batches,
-3. fits every window that has closed, one grouped ``applyInPandas`` stage,
-4. writes ``metrics``, ``models`` and a text ``reports`` sink for those
-   windows, and the samples of windows still open to ``pending``.
+1. decodes the new lines once; malformed lines and records go to ``quarantine``,
+2. appends the accepted samples to ``samples``, partitioned by day of arrival,
+3. fits every window that got samples on all samples it has so far, one grouped
+   ``applyInPandas`` stage, and writes ``metrics``, ``models`` and a text
+   ``reports`` sink for those windows.
 
 A window is a tumbling interval of ``received_at`` of the feed's
-``interval_s`` seconds.  It closes once the feed has sent a line at or past
-its end, less ``lateness_s``; a row for a window older than that arrives too
-late and is quarantined with reason ``late``.  ``flush`` fits what is still
-open when a finite run ends.  Open windows hold what a feed sends in about
-one interval, so ``pending`` stays small however long the stream runs.
+``interval_s`` seconds.  Rows that come late fit their window again, and
+:func:`read_output` gives each window's newest fit.  The result therefore
+depends neither on the order of the files nor on how they fall into
+micro-batches, and only the days that a micro-batch touches are read again.
 
 Every output of micro-batch ``b`` goes to ``<out>/<table>/batch=b`` and is
-replaced whole when Spark replays ``b`` after a failure, and ``b`` reads only
-``pending/batch=b-1``; a restart from the checkpoint therefore writes no row
-twice.
+replaced whole when Spark replays ``b`` after a failure.  The handler keeps
+nothing in memory between micro-batches, so a restart from the checkpoint
+neither repeats nor loses a window.
 """
 
 from __future__ import annotations
@@ -27,48 +26,39 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marginflow.operators import config, metrics, payloads
-from marginflow.operators.training import ModelSpec
+from marginflow.operators import metrics, payloads
+from marginflow.operators.training import CustomModel, ModelSpec
 from marginflow.plans import stream_jobs
+from marginflow.plans.payload_stream import utc_day
 
-OUTPUTS = ("metrics", "models", "reports", "quarantine", "pending")
+#: Output tables with one fit per window, of which a later micro-batch may write a newer one.
+REFITTED = ("metrics", "models")
+SAMPLES = ("line_id long, feed_id long, received_at timestamp, row_key string, features array<double>, label int, "
+           "window_start timestamp, window_key long, c_value double, batch int, day date")
 
 
 @dataclass
 class WindowTrainer:
-    """The ``foreachBatch`` handler; ``out_dir`` holds one folder per output table."""
+    """The ``foreachBatch`` handler; ``out_dir`` holds one folder per output table.
+
+    Without a ``spec`` it only decodes the lines into ``samples`` and ``quarantine``.
+    """
 
     spark: SparkSession
     feeds: DataFrame
-    spec: ModelSpec
+    spec: ModelSpec | CustomModel | None
     out_dir: str
-    lateness_s: int = 0
-    last_batch_id: int = -1
 
-    def _path(self, table: str, batch_id) -> str:
+    def _path(self, table: str, batch_id: int) -> str:
         return os.path.join(self.out_dir, table, f"batch={batch_id}")
 
-    def _intervals(self) -> DataFrame:
-        return self.feeds.select(
-            "feed_id", F.coalesce("interval_s", F.lit(config.DEFAULT_INTERVAL_S)).alias("_interval"))
-
-    def _pending(self, batch_id: int, like: DataFrame) -> DataFrame:
-        if batch_id == 0:
-            return like.limit(0)
-        return self.spark.read.schema(like.schema).parquet(self._path("pending", batch_id - 1))
-
-    def _window_end(self, df: DataFrame) -> DataFrame:
-        return (df.join(F.broadcast(self._intervals()), "feed_id", "left")
-                .withColumn("_end", F.col("window_start")
-                            + F.make_dt_interval(secs=F.coalesce("_interval", F.lit(config.DEFAULT_INTERVAL_S))))
-                .drop("_interval"))
-
-    def _write_fits(self, rows: DataFrame, batch_id) -> None:
-        fitted = stream_jobs.fit_windows(rows, self.spec).persist()
+    def _write_fits(self, rows: DataFrame, batch_id: int) -> None:
+        fitted = stream_jobs.fit_windows(rows, self.spec).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             m = stream_jobs.window_metrics(fitted)
             m.write.mode("overwrite").parquet(self._path("metrics", batch_id))
@@ -78,59 +68,45 @@ class WindowTrainer:
         finally:
             fitted.unpersist()
 
-    def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        self.last_batch_id = batch_id
+    def _store_samples(self, lines: DataFrame, batch_id: int) -> None:
+        """Decode the new lines into ``samples`` and ``quarantine``."""
         carry = payloads.LINE_COLUMNS
-        parsed = payloads.parse_lines(lines.select(*carry, "value"))
-        classified = payloads.classify_records(payloads.explode_members(parsed, carry), self.feeds)
-        new = stream_jobs.window_rows(payloads.accepted_samples(classified), self.feeds)
-        pending = self._pending(batch_id, new)
-
-        # Per feed: the newest arrival before this micro-batch and after it.
-        before = pending.groupBy("feed_id").agg(F.max("received_at").alias("_before"))
-        after = (lines.select("feed_id", "received_at").unionByName(pending.select("feed_id", "received_at"))
-                 .groupBy("feed_id").agg(F.max("received_at").alias("_after")))
-        lag = F.make_dt_interval(secs=F.lit(self.lateness_s))
-        rows = (self._window_end(new).join(before, "feed_id", "left")
-                .withColumn("_late", F.coalesce(F.col("_end") <= F.col("_before") - lag, F.lit(False))))
-        on_time = rows.where(~F.col("_late")).drop("_late", "_before", "_end")
-        late = rows.where("_late").select("line_id", "feed_id", "row_key", F.lit("late").alias("reason"))
-
-        rejected = (payloads.line_rejections(parsed, ["line_id", "feed_id"])
-                    .unionByName(classified.where(F.col("reason").isNotNull())
-                                 .select("line_id", "feed_id", "row_key", "reason"))
-                    .unionByName(late))
-        rejected.write.mode("overwrite").parquet(self._path("quarantine", batch_id))
-
-        open_rows = (self._window_end(on_time.unionByName(pending)).join(after, "feed_id")
-                     .withColumn("_closed", F.col("_end") <= F.col("_after") - lag)).persist()
+        parsed = payloads.parse_lines(lines.select(*carry, "value")).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._write_fits(open_rows.where("_closed").drop("_closed", "_after", "_end"), batch_id)
-            (open_rows.where(~F.col("_closed")).drop("_closed", "_after", "_end")
-             .write.mode("overwrite").parquet(self._path("pending", batch_id)))
+            classified = payloads.classify_records(payloads.explode_members(parsed, carry), self.feeds)
+            (payloads.line_rejections(parsed, ["line_id", "feed_id"])
+             .unionByName(classified.where(F.col("reason").isNotNull()).select("line_id", "feed_id", "row_key", "reason"))
+             .write.mode("overwrite").parquet(self._path("quarantine", batch_id)))
+            new = stream_jobs.window_rows(payloads.accepted_samples(classified), self.feeds)
+            (new.withColumn("day", utc_day(F.col("window_start")))
+             .write.mode("overwrite").partitionBy("day").parquet(self._path("samples", batch_id)))
         finally:
-            open_rows.unpersist()
-
-    def flush(self) -> None:
-        """Fit every window still open after the last micro-batch; this ends a finite run.
+            parsed.unpersist()
 
-        A stream continued after a flush must write to a new ``out_dir``, or
-        the flushed windows would be fitted again when they close.
-        """
-        if self.last_batch_id < 0:
+    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        self._store_samples(lines, batch_id)
+        if self.spec is None:
             return
-        rest = self.spark.read.parquet(self._path("pending", self.last_batch_id))
-        self._write_fits(rest, "final")
+        samples = read_samples(self.spark, self.out_dir).where(F.col("batch") <= batch_id)
+        new = samples.where(F.col("batch") == batch_id)
+        days = [r["day"] for r in new.select("day").distinct().collect()]
+        touched = new.select("feed_id", "window_key").distinct()
+        rows = samples.where(F.col("day").isin(days)).join(touched, ["feed_id", "window_key"], "left_semi")
+        self._write_fits(rows.drop("batch", "day"), batch_id)
+
+
+def read_samples(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The accepted samples of all micro-batches, with the ``batch`` and ``day`` that partition them."""
+    return spark.read.schema(SAMPLES).parquet(os.path.join(out_dir, "samples"))
 
 
-def start(spark: SparkSession, lines_dir: str, feeds: DataFrame, spec: ModelSpec, out_dir: str,
-          checkpoint_dir: str, interval_s: float | None = None, lateness_s: int = 0,
-          max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, WindowTrainer]:
+def start(spark: SparkSession, lines_dir: str, feeds: DataFrame, spec: ModelSpec | CustomModel | None, out_dir: str,
+          checkpoint_dir: str, interval_s: float | None = None,
+          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the trainer over the payload-line Parquet folder (or single file) ``lines_dir``.
 
     With ``interval_s`` the query runs a micro-batch every that many seconds
-    until stopped; without it, it processes what is there now and stops, and
-    the caller runs ``trainer.flush`` afterwards.
+    until stopped; without it, it processes what is there now and stops.
     """
     snapshot = spark.read.parquet(lines_dir)
     reader = spark.readStream.schema(snapshot.schema)
@@ -142,22 +118,24 @@ def start(spark: SparkSession, lines_dir: str, feeds: DataFrame, spec: ModelSpec
         # folder for that one name.
         reader = reader.option("pathGlobFilter", os.path.basename(folder))
         folder = os.path.dirname(folder)
-    trainer = WindowTrainer(spark, feeds, spec, out_dir, lateness_s)
-    writer = (reader.parquet(folder).writeStream.foreachBatch(trainer)
+    writer = (reader.parquet(folder).writeStream.foreachBatch(WindowTrainer(spark, feeds, spec, out_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = (writer.trigger(processingTime=f"{interval_s} seconds") if interval_s
               else writer.trigger(availableNow=True))
-    return writer.start(), trainer
+    return writer.start()
 
 
-def run_available(spark: SparkSession, lines_dir: str, feeds: DataFrame, spec: ModelSpec, out_dir: str,
-                  checkpoint_dir: str, lateness_s: int = 0) -> None:
-    """Train on every line present now, then fit the windows left open at the end."""
-    query, trainer = start(spark, lines_dir, feeds, spec, out_dir, checkpoint_dir, lateness_s=lateness_s)
-    query.awaitTermination()
-    trainer.flush()
+def run_available(spark: SparkSession, lines_dir: str, feeds: DataFrame, spec: ModelSpec | CustomModel | None, out_dir: str,
+                  checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Train on every line present now."""
+    start(spark, lines_dir, feeds, spec, out_dir, checkpoint_dir,
+          max_files_per_trigger=max_files_per_trigger).awaitTermination()
 
 
 def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """One output table of a trainer run, every micro-batch and the final flush together."""
-    return spark.read.parquet(os.path.join(out_dir, table)).drop("batch")
+    """One output table of a trainer run; of windows that were fitted again, the newest fit only."""
+    rows = spark.read.parquet(os.path.join(out_dir, table))
+    if table in REFITTED:
+        key = ["feed_id", "window_start"]
+        rows = rows.join(rows.groupBy(*key).agg(F.max("batch").alias("batch")), [*key, "batch"], "left_semi")
+    return rows.drop("batch")

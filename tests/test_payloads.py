@@ -3,6 +3,7 @@ import json
 from marginflow.functions.json_tokens import tokenize_line
 from marginflow.operators import payloads
 from marginflow.plans import preparation
+from marginflow.sources.tables import write_payload_lines
 
 LINE_SCHEMA = "line_id long, feed_id long, received_at timestamp, value string"
 FEEDS = "feed_id long, n_features int"
@@ -64,3 +65,22 @@ def test_roundtrip_returns_every_sample(spark, small_dir):
     rows = preparation.payload_roundtrip(spark, small_dir)
     assert rows.count() > 0
     assert rows.where("not same").count() == 0
+
+
+def test_valid_lines_that_json_readers_refuse():
+    record = '{"0": {"feature-0": 1.5, "label": 2, "note": %s}}'
+    for ignored in ("9" * 5000, "[" * 200_000 + "]" * 200_000, '"\\ud800"'):
+        status, members, [member] = tokenize_line(record % ignored)
+        assert (status, members, len(member["fields"])) == ("object", 1, 3)
+    assert tokenize_line(record % ("[" * 200_000 + "]" * 199_999 + "}"))[0] == "not_json"
+    [member] = tokenize_line('{"\\ud800": {"a": 1, "a": 2}}')[2]
+    assert member["row_key"] == "\\ud800"
+    assert [f["repeated"] for f in member["fields"]] == [False, True]
+
+
+def test_payload_files_hold_one_line_per_batch_in_order(spark, tmp_path):
+    rows = [(feed, batch, f'{{"0":{batch}}}') for feed in (1, 2) for batch in (5, 30, 4, 100)]
+    write_payload_lines(spark.createDataFrame(rows, "feed_id long, batch_id long, value string").repartition(3), str(tmp_path / "out"), "batch_id")
+    for feed in (1, 2):
+        files = sorted((tmp_path / "out" / f"feed_id={feed}").glob("*.txt"))
+        assert [x for f in files for x in f.read_text().splitlines()] == ['{"0":4}', '{"0":5}', '{"0":30}', '{"0":100}']

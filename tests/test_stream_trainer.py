@@ -1,47 +1,68 @@
+"""The streaming trainer against the table form of the same windows."""
+
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marginflow.operators import training
-from marginflow.plans import stream_jobs
+from marginflow.plans import stream_jobs, stream_runs
 from marginflow.sources.tables import load
 from marginflow.streaming import trainer
 
 KEY = ["feed_id", "window_start"]
 
 
-def test_stream_over_split_files_matches_table_form(spark, small_dir):
-    """Lines split into three time-ordered files, one per micro-batch, so windows span batches."""
+@pytest.fixture(scope="module")
+def split_lines(spark, small_dir):
+    """The payload lines in three files whose times overlap, so windows span micro-batches and rows come late."""
+    folder = os.path.join(tempfile.mkdtemp(prefix="stream-", dir="/tmp"), "lines")
+    lines = load(spark, small_dir, "payload_lines").withColumn("part", F.pmod(F.xxhash64("line_id"), F.lit(3)))
+    for i in (2, 0, 1):
+        lines.where(F.col("part") == i).drop("part").coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_any_files_and_a_restart_match_the_table_form(spark, small_dir, split_lines):
     run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    lines = load(spark, small_dir, "payload_lines")
-    secs = lines.select(F.unix_micros("received_at").alias("t"))
-    q1, q2 = secs.approxQuantile("t", [1 / 3, 2 / 3], 0.0)
-    part = (F.when(F.unix_micros("received_at") < q1, 0)
-            .when(F.unix_micros("received_at") < q2, 1).otherwise(2))
-    src = os.path.join(run, "lines")
-    for i in range(3):
-        lines.where(part == i).coalesce(1).write.mode("overwrite").parquet(os.path.join(src, f"part{i}"))
-    flat = os.path.join(run, "flat")
-    os.makedirs(flat)
-    for i in range(3):
-        [f] = [n for n in os.listdir(os.path.join(src, f"part{i}")) if n.endswith(".parquet")]
-        os.link(os.path.join(src, f"part{i}", f), os.path.join(flat, f"lines-{i}.parquet"))
-
-    query, job = trainer.start(spark, flat, load(spark, small_dir, "feeds"), training.SVM,
-                               os.path.join(run, "out"), os.path.join(run, "checkpoint"), max_files_per_trigger=1)
-    query.awaitTermination()
-    job.flush()
-    assert job.last_batch_id == 2
-
-    streamed = trainer.read_output(spark, os.path.join(run, "out"), "metrics")
-    table = stream_jobs.stream_train_svm(spark, small_dir)
+    out, checkpoint, feeds = os.path.join(run, "out"), os.path.join(run, "checkpoint"), load(spark, small_dir, "feeds")
+
+    class StopsOnce(trainer.WindowTrainer):
+        """Fails in the middle of the second micro-batch, after its samples are written."""
+
+        def _write_fits(self, rows, batch_id):
+            if batch_id == 1:
+                raise RuntimeError("made up for the test: the job dies here")
+            super()._write_fits(rows, batch_id)
+
+    whole = trainer.WindowTrainer
+    trainer.WindowTrainer = StopsOnce
+    try:
+        with pytest.raises(Exception, match="dies here"):
+            trainer.run_available(spark, split_lines, feeds, training.SVM, out, checkpoint, max_files_per_trigger=1)
+    finally:
+        trainer.WindowTrainer = whole
+    trainer.run_available(spark, split_lines, feeds, training.SVM, out, checkpoint, max_files_per_trigger=1)
+
+    streamed = trainer.read_output(spark, out, "metrics")
+    table = stream_jobs.stream_train_svm(spark, small_dir).persist()
     assert streamed.count() == table.count() == streamed.select(*KEY).distinct().count()
     cols = KEY + ["status", "n"]
     assert streamed.select(*cols).exceptAll(table.select(*cols)).count() == 0
     worst = (streamed.alias("s").join(table.alias("t"), KEY)
              .agg(F.max(F.abs(F.col("s.f1") - F.col("t.f1")))).first()[0])
     assert worst < 1e-9
-    assert trainer.read_output(spark, os.path.join(run, "out"), "quarantine").where("reason = 'late'").count() == 0
-    reports = spark.read.text(os.path.join(run, "out", "reports")).where(F.col("value").startswith("Batch size"))
-    assert reports.count() == table.count()
+    assert len([x for x in os.listdir(os.path.join(out, "metrics")) if x.startswith("batch=")]) == 3
+
+
+def test_custom_classifier_gets_the_same_windows(spark, small_dir):
+    own = stream_runs.stream_train_custom_model(spark, small_dir).persist()
+    cols = KEY + ["status", "n"]
+    assert own.select(*cols).exceptAll(stream_jobs.stream_train_svm(spark, small_dir).select(*cols)).count() == 0
+    assert own.where("status = 'ok'").agg(F.avg("accuracy")).first()[0] > 0.6
+
+
+def test_latest_streamed_models_score_the_holdout(spark, small_dir):
+    scored = stream_runs.stream_latest_model_holdout_eval(spark, small_dir).collect()
+    assert scored and all(0 <= r.accuracy <= 1 and r.n > 0 for r in scored)
