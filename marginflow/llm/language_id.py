@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,16 +103,11 @@ def identify_languages(rows: DataFrame, model: LanguageModel, text: Column, host
     if not languages:
         return rows.select("*", nothing.alias("found_language"), F.lit(0.0).alias("language_confidence"), F.lit(False).alias("language_accepted"))
 
-    @F.pandas_udf("array<double>")
-    def likelihood(texts: pd.Series) -> pd.Series:
-        out, held, size = [], [], 0
-        for value in texts:
-            held.append((value or "").encode())
-            size += len(held[-1])
-            if size > SLICE:
-                out += list(model.score(held))
-                held, size = [], 0
-        return pd.Series(out + (list(model.score(held)) if held else []), dtype=object)
+    @F.arrow_udf("array<double>")
+    def likelihood(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.RecordBatch.from_arrays([texts], ["text"])], limit=SLICE)
+        scores = np.concatenate([np.zeros((0, len(languages) + 1)), *[model.score(own.cast(pa.binary()).to_pylist()) for _, own in slices]])
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(scores) + 1, dtype=np.int32) * scores.shape[1]), pa.array(scores.ravel()))
 
     # texts are scored once in each pass: the planner repeats no nondeterministic function to filter earlier
     likelihood = likelihood.asNondeterministic()

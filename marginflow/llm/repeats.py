@@ -29,7 +29,8 @@ SPREAD = WINDOW - ANCHOR + 1          # strings of ANCHOR bytes in a window, and
 SIDE = SPREAD - 1                     # bytes that windows have before and after their anchor, together
 AROUND = np.append(np.arange(-SIDE, 0), ANCHOR + np.arange(SIDE))
 RECORD = 10 + len(AROUND)
-CHUNK_BYTES = 1 << 20
+#: Text bytes that are hashed at once, at some 70 bytes of memory each.
+CHUNK_BYTES = 1 << 19
 #: Text bytes whose anchors one shard takes, about a tenth as many.
 SHARD_BYTES = 8 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -153,12 +154,13 @@ def settle(records: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def find_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+def find_repeats(docs: DataFrame, carried: tuple[str, ...] = (), as_text: bool = False) -> DataFrame:
     """For every row of ``docs`` (doc_id, text, and ``carried`` columns): n_bytes, removed spans, and the bytes kept.
 
     A byte is removed if a string of 50 bytes that covers it also starts in a document with a smaller doc_id, judged on
     the input; strings don't cross documents.  Null texts are empty, shorter ones stay whole, rows of one doc_id don't
-    remove each other's text, and null doc_ids come last.
+    remove each other's text, and null doc_ids come last.  With ``as_text`` the kept bytes are text, without characters
+    that a removed string has cut.
     """
     names = [f"carried_{i}" for i in range(len(carried))]
     rows = docs.select(F.monotonically_increasing_id().alias("chunk"), F.col("doc_id").cast("long"), F.col("text").cast("string"),
@@ -254,13 +256,14 @@ def find_repeats(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
                     own = out[a:b]
                     edges = np.flatnonzero(np.diff(own.astype(np.int8), prepend=0, append=0)).tolist() if own.any() else []
                     spans.append([{"start": s, "end": e} for s, e in zip(edges[::2], edges[1::2], strict=True)])
-                    kept.append((data[a:b][~own] if edges else data[a:b]).tobytes())
+                    left = (data[a:b][~own] if edges else data[a:b]).tobytes()
+                    kept.append(left.decode("utf-8", "ignore") if as_text else left)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), *[rows.column(n) for n in names], pa.array(np.diff(bounds)),
-                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
+                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.string() if as_text else pa.binary())],
                     ["doc_id", *names, "n_bytes", "spans", "kept"])
 
     types = "".join(f"{n} {rows.schema[n].dataType.simpleString()}, " for n in names)
     cleaned = marked.join(verdicts.hint("shuffle_hash"), "chunk", "left").mapInArrow(
-        remove, f"doc_id long, {types}n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+        remove, f"doc_id long, {types}n_bytes long, spans array<struct<start: long, end: long>>, kept {'string' if as_text else 'binary'}")
     return cleaned.select("doc_id", *[F.col(n).alias(c) for c, n in zip(carried, names, strict=True)], "n_bytes", "spans", "kept")
