@@ -5,10 +5,8 @@ Every stage but the last returns the columns of ``documents`` for those rows tha
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from marginflow.llm.decontamination import find_benchmark
 from marginflow.llm.language_id import fit_language_model, identify_languages
@@ -37,16 +35,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     return without(docs, groups.where("doc_id <> component_id"))
 
 
-@F.pandas_udf(StringType())
-def whole_characters(data: pd.Series) -> pd.Series:
-    """Text of bytes, without characters that a removed string has cut."""
-    return data.map(lambda b: bytes(b).decode("utf-8", "ignore"))
-
-
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 50 bytes and more that an earlier document has; documents with nothing left go."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = find_repeats(docs, carried=others).where("n_bytes = 0 or length(kept) > 0").withColumn("text", whole_characters("kept"))
+    cut = find_repeats(docs, carried=others, as_text=True).where("n_bytes = 0 or kept <> ''").withColumnRenamed("kept", "text")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
