@@ -75,6 +75,19 @@ def score_samples(samples: DataFrame, models: DataFrame, carry: tuple[str, ...]
             .drop("_width", "coef", "intercept"))
 
 
+def score_all(samples: DataFrame, models: DataFrame) -> DataFrame:
+    """Every sample with ``model_id`` and ``prediction`` of its feed's model (one row per feed at most).
+
+    Both are null where the feed has no model or one of another width.
+    """
+    m = models.select("feed_id", "model_id", "classes", "coef", "intercept")
+    fits = F.size(F.element_at("coef", 1)) == F.size("features")
+    found = predict(F.col("features"), F.col("classes"), F.col("coef"), F.col("intercept"))
+    return (samples.join(m, "feed_id", "left")
+            .withColumn("prediction", F.when(fits, found)).withColumn("model_id", F.when(fits, F.col("model_id")))
+            .drop("classes", "coef", "intercept"))
+
+
 def registry_check(registry: DataFrame, feeds: DataFrame, valid: DataFrame) -> DataFrame:
     """Check each published model against its feed's width and classes.
 

@@ -115,7 +115,7 @@ def text_order_features(fields: Column) -> tuple[Column, Column]:
     return F.transform(ordered, lambda s: s["key"]), F.transform(ordered, lambda s: s["v"])
 
 
-def record_reason(is_record: Column, fields: Column, width: Column) -> Column:
+def record_reason(is_record: Column, fields: Column, width: Column, label_needed: bool = True) -> Column:
     """First rule a record breaks, or null when it is accepted."""
     feats = F.filter(fields, lambda f: f["key"].rlike(FEATURE_KEY))
     canonical = F.forall(feats, lambda f: f["key"].rlike(CANONICAL_FEATURE_KEY) & (
@@ -123,12 +123,11 @@ def record_reason(is_record: Column, fields: Column, width: Column) -> Column:
     finite = F.forall(feats, lambda f: f["kind"].isin("int", "float") & f["num"].isNotNull()
                       & ~F.isnan(f["num"]) & (F.abs(f["num"]) != F.lit(float("inf"))))
     status = label_status(fields)
-    return (F.when(~is_record, "not_object")
-            .when(F.exists(fields, lambda f: f["repeated"]), "repeated_key")
-            .when(status == "missing", "label_missing")
-            .when(status != "ok", "label_invalid")
-            .when(width.isNull() | (F.size(feats) != width) | ~canonical, "feature_keys")
-            .when(~finite, "feature_value"))
+    reasons = [F.when(~is_record, "not_object").when(F.exists(fields, lambda f: f["repeated"]), "repeated_key")]
+    if label_needed:
+        reasons.append(F.when(status == "missing", "label_missing").when(status != "ok", "label_invalid"))
+    reasons.append(F.when(width.isNull() | (F.size(feats) != width) | ~canonical, "feature_keys").when(~finite, "feature_value"))
+    return F.coalesce(*reasons)
 
 
 def decoded_features(fields: Column) -> Column:
@@ -136,14 +135,15 @@ def decoded_features(fields: Column) -> Column:
     return numeric_features(fields)[1]
 
 
-def classify_records(members: DataFrame, feeds: DataFrame) -> DataFrame:
+def classify_records(members: DataFrame, feeds: DataFrame, label_needed: bool = True) -> DataFrame:
     """Members with ``reason`` (null when accepted), ``features`` and ``label``.
 
-    ``feeds`` gives each feed's declared width.
+    ``feeds`` gives each feed's declared width.  Without ``label_needed``, records
+    with no usable label are accepted too and have a null one.
     """
     widths = feeds.select("feed_id", F.col("n_features").alias("_width"))
     m = members.join(widths, "feed_id", "left")
-    reason = record_reason(F.col("is_record"), F.col("fields"), F.col("_width"))
+    reason = record_reason(F.col("is_record"), F.col("fields"), F.col("_width"), label_needed)
     return (m.withColumn("reason", reason)
             .withColumn("features", F.when(F.col("reason").isNull(), decoded_features(F.col("fields"))))
             .withColumn("label", F.when(F.col("reason").isNull(), label_value(F.col("fields"))))
@@ -171,3 +171,9 @@ def line_rejections(parsed: DataFrame, carry: list[str]) -> DataFrame:
     return (parsed.where(F.col("line_status") != "object")
             .select(*carry, F.lit(None).cast("string").alias("row_key"),
                     F.col("line_status").alias("reason")))
+
+
+def rejections(parsed: DataFrame, classified: DataFrame, carry: list[str]) -> DataFrame:
+    """Lines rejected whole and records rejected alone, with one reason each."""
+    records = classified.where(F.col("reason").isNotNull()).select(*carry, "row_key", "reason")
+    return line_rejections(parsed, carry).unionByName(records)

@@ -74,11 +74,8 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines and rejected records with one reason each."""
     carry = ["line_id", "feed_id"]
     parsed = saved(parsed_lines(spark, data_dir).drop("value"), "parsed-lines")
-    lines = payloads.line_rejections(parsed, carry)
     members = payloads.explode_members(parsed, carry)
-    recs = (payloads.classify_records(members, load(spark, data_dir, "feeds")).where(F.col("reason").isNotNull())
-            .select(*carry, "row_key", "reason"))
-    return lines.unionByName(recs)
+    return payloads.rejections(parsed, payloads.classify_records(members, load(spark, data_dir, "feeds")), carry)
 
 
 def dedupe_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:

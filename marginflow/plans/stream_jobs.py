@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marginflow.operators import config, metrics, training
+from marginflow.operators import config, evaluation, metrics, training
 from marginflow.operators.training import CustomModel, ModelSpec
 from marginflow.plans import payload_stream
 from marginflow.plans.payload_stream import utc_day
@@ -97,20 +97,53 @@ def stream_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_stream_models(table: DataFrame) -> DataFrame:
-    """One scoring row per feed from the ``latest`` rows of a stream model table.
+    """One scoring row per feed from the ``latest`` rows of a stream model table."""
+    return scoring_rows(table.where("latest"), ["feed_id"])
+
+
+def scoring_rows(weights: DataFrame, keys: list[str]) -> DataFrame:
+    """The weight rows of each model, which ``keys`` name, put together for scoring.
 
     Two classes have one weight row whose class_label is the larger class, so
     the labels come from ``classes``.
     """
-    latest = table.where("latest")
-    return latest.groupBy("feed_id").agg(
+    return weights.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("class_label", "coef", "intercept"))).alias("_rows"),
         F.first("classes").alias("classes")).select(
-        "feed_id", "classes",
+        *keys, "classes",
         F.transform("_rows", lambda r: r["coef"]).alias("coef"),
         F.transform("_rows", lambda r: r["intercept"]).alias("intercept"))
 
 
+def test_then_train(samples: DataFrame, weights: DataFrame) -> DataFrame:
+    """Metrics of every window's samples under the model fitted on the feed's last window before it that has one.
+
+    ``samples`` carry their window_start; ``weights`` are the rows of the stream's model table.  Windows before the
+    first model have status 'no_model' and no metrics, those with one label 'single_class' and zeros.  The last model
+    is looked up within a UTC day first and then among the days before, so no task orders a whole feed.
+    """
+    key = ["feed_id", "window_start"]
+    models = scoring_rows(weights, key).withColumnRenamed("window_start", "model_window_start")
+    windows = (samples.groupBy(*key).agg(F.count(F.lit(1)).alias("n_all"), (F.min("label") == F.max("label")).alias("_single"))
+               .withColumn("_day", utc_day(F.col("window_start")))
+               .join(weights.select(*key, F.col("window_start").alias("_own")).distinct(), key, "left"))
+    earlier_days = Window.partitionBy("feed_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (windows.groupBy("feed_id", "_day").agg(F.max("_own").alias("_last"))
+            .select("feed_id", "_day", F.max("_last").over(earlier_days).alias("_before")))
+    earlier = Window.partitionBy("feed_id", "_day").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.coalesce(F.max("_own").over(earlier), F.col("_before"))
+    status = (F.when(F.col("model_window_start").isNull(), "no_model").when(F.col("_single"), "single_class").otherwise("ok"))
+    tested = (windows.join(days, ["feed_id", "_day"]).withColumn("model_window_start", last).withColumn("status", status)
+              .select(*key, "model_window_start", "status", "n_all"))
+    scored = (samples.join(tested.where("status = 'ok'").select(*key, "model_window_start"), key)
+              .join(models, ["feed_id", "model_window_start"])
+              .withColumn("prediction", evaluation.predict(*map(F.col, ("features", "classes", "coef", "intercept")))))
+    found = metrics.weighted_metrics(metrics.confusion_counts(scored, key), key).drop("n")
+    return tested.join(found, key, "left").select(
+        *key, "model_window_start", "status", F.col("n_all").alias("n"),
+        *[F.when(F.col("status") == "single_class", 0.0).otherwise(F.col(m)).alias(m) for m in METRICS])
+
+
 def metrics_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-line printed report of every trained window."""
     m = stream_train_svm(spark, data_dir)

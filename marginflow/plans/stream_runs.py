@@ -17,11 +17,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginflow.operators import config, metrics, payloads, training
+from marginflow.operators import config, evaluation, metrics, payloads, training
 from marginflow.operators.training import CustomModel, ModelSpec
 from marginflow.plans import model_jobs, preparation, stream_jobs
-from marginflow.sources.tables import load, scratch_dir
+from marginflow.sources.tables import load, saved, scratch_dir
 from marginflow.streaming import trainer
+from marginflow.streaming.scorer import StreamScorer
 
 
 def run_trainer(spark: SparkSession, data_dir: str, spec: ModelSpec | CustomModel | None) -> str:
@@ -91,6 +92,22 @@ def stream_latest_model_holdout_eval(spark: SparkSession, data_dir: str) -> Data
     return model_jobs.evaluate_models_on(tests, models, single_class_guard=True)
 
 
+def stream_test_then_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the SVM learnt from earlier micro-batches of the stream does on each new one."""
+    out = run_trainer(spark, data_dir, training.SVM)
+    tested = stream_jobs.test_then_train(trainer.read_samples(spark, out), trainer.read_output(spark, out, "models"))
+    return saved(tested, "test-then-train")
+
+
+def score_payload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of each feed's latest usable published model for every sample on the stream, labelled or not."""
+    run = scratch_dir(spark, "stream-score")
+    models = evaluation.latest_models(load(spark, data_dir, "model_registry"))
+    scorer = StreamScorer(load(spark, data_dir, "feeds"), models, os.path.join(run, "tables"))
+    trainer.follow(spark, os.path.join(data_dir, "payload_lines.parquet"), scorer, os.path.join(run, "checkpoint")).awaitTermination()
+    return scorer.predictions(spark)
+
+
 def daily_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and UTC day: windows trained or skipped, samples and mean metrics of the fits."""
     return stream_jobs.daily_summary(stream_train_svm(spark, data_dir))

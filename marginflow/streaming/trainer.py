@@ -24,6 +24,7 @@ neither repeats nor loses a window.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -74,8 +75,7 @@ class WindowTrainer:
         parsed = payloads.parse_lines(lines.select(*carry, "value")).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             classified = payloads.classify_records(payloads.explode_members(parsed, carry), self.feeds)
-            (payloads.line_rejections(parsed, ["line_id", "feed_id"])
-             .unionByName(classified.where(F.col("reason").isNotNull()).select("line_id", "feed_id", "row_key", "reason"))
+            (payloads.rejections(parsed, classified, ["line_id", "feed_id"])
              .write.mode("overwrite").parquet(self._path("quarantine", batch_id)))
             new = stream_jobs.window_rows(payloads.accepted_samples(classified), self.feeds)
             (new.withColumn("day", utc_day(F.col("window_start")))
@@ -103,7 +103,13 @@ def read_samples(spark: SparkSession, out_dir: str) -> DataFrame:
 def start(spark: SparkSession, lines_dir: str, feeds: DataFrame, spec: ModelSpec | CustomModel | None, out_dir: str,
           checkpoint_dir: str, interval_s: float | None = None,
           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the trainer over the payload-line Parquet folder (or single file) ``lines_dir``.
+    """Start the trainer over the payload lines in ``lines_dir``, as :func:`follow` reads them."""
+    return follow(spark, lines_dir, WindowTrainer(spark, feeds, spec, out_dir), checkpoint_dir, interval_s, max_files_per_trigger)
+
+
+def follow(spark: SparkSession, lines_dir: str, handler: Callable[[DataFrame, int], None], checkpoint_dir: str,
+           interval_s: float | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Pass the rows of the Parquet folder (or single file) ``lines_dir`` to ``handler`` as they come.
 
     With ``interval_s`` the query runs a micro-batch every that many seconds
     until stopped; without it, it processes what is there now and stops.
@@ -118,7 +124,7 @@ def start(spark: SparkSession, lines_dir: str, feeds: DataFrame, spec: ModelSpec
         # folder for that one name.
         reader = reader.option("pathGlobFilter", os.path.basename(folder))
         folder = os.path.dirname(folder)
-    writer = (reader.parquet(folder).writeStream.foreachBatch(WindowTrainer(spark, feeds, spec, out_dir))
+    writer = (reader.parquet(folder).writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint_dir))
     writer = (writer.trigger(processingTime=f"{interval_s} seconds") if interval_s
               else writer.trigger(availableNow=True))
