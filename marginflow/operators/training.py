@@ -354,7 +354,8 @@ def blocked(samples: DataFrame, sizes: dict[int, int]) -> DataFrame:
         [(f, max(1, -(-n // BLOCK_ROWS))) for f, n in sizes.items()] or [(0, 1)],
         "feed_id long, _blocks int")
     total = sum(max(1, -(-n // BLOCK_ROWS)) for n in sizes.values())
-    n_parts = max(1, min(total, max(spark.sparkContext.defaultParallelism, total)))
+    # small feeds share a partition, so that a pass over many of them isn't mostly the start of tasks
+    n_parts = min(total, max(spark.sparkContext.defaultParallelism, 2 * -(-sum(sizes.values()) // BLOCK_ROWS))) or 1
     salt = F.pmod(F.xxhash64(*samples.columns), F.col("_blocks"))
     return (samples.join(blocks, "feed_id")
             .withColumn("_block", salt)
