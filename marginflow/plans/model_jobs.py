@@ -15,12 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marginflow.operators import config, evaluation, metrics, samples, training
+from marginflow.operators import batching, config, evaluation, metrics, samples, training
 from marginflow.operators.training import ModelSpec
 from marginflow.plans import preparation
 from marginflow.sources.tables import load, saved, scratch_dir
 
 METRICS = ["accuracy", "precision", "recall", "f1"]
+#: Regularisation strengths that cross-validation compares, and the parts it cuts each feed into.
+STRENGTHS = (0.01, 0.1, 1.0, 10.0, 100.0)
+FOLDS = 5
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,6 +181,44 @@ def compare_model_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
                                         "svm_f1", "logistic_f1", better.alias("better"))
 
 
+def cross_validate(shuffled: DataFrame, settings: DataFrame, spec: ModelSpec, strengths: tuple[float, ...] = STRENGTHS,
+                   folds: int = FOLDS) -> DataFrame:
+    """Per feed and strength C: n, accuracy and F1 of models that each predict a fold they have not seen.
+
+    ``shuffled`` holds samples with their position per feed, which deals them to folds.  Each fold of a feed is fitted
+    like a feed of its own, on the feed's other folds; if those carry one label, that label is predicted.  ``best`` marks
+    the smallest C whose F1 lies within 1e-6 of the feed's highest.  Feeds with fewer than two labels give no rows.
+    """
+    mixed = shuffled.groupBy("feed_id").agg(F.count_distinct("label").alias("k")).where("k > 1")
+    rows = saved(shuffled.join(mixed, "feed_id", "left_semi")
+                 .select("feed_id", "obs_id", "features", "label", (F.col("pos") % folds).alias("fold")), "folds")
+    every = F.sequence(F.lit(0).cast("long"), F.lit(folds - 1).cast("long"))
+    model_key = (F.col("feed_id") * folds + F.col("fold")).alias("feed_id")
+    seen = (rows.withColumn("fold", F.explode(F.filter(every, lambda i: i != F.col("fold"))))
+            .select(model_key, "obs_id", "features", "label"))
+    widths = settings.withColumn("fold", F.explode(every)).select(model_key, "n_features")
+    constant = (seen.groupBy("feed_id").agg(F.collect_set("label").alias("classes")).where(F.size("classes") == 1)
+                .join(widths, "feed_id")
+                .select("feed_id", "classes", F.array(F.array_repeat(F.lit(0.0), F.col("n_features"))).alias("coef"),
+                        F.array(F.lit(0.0)).alias("intercept"), F.explode(F.array(*map(F.lit, strengths))).alias("c_value")))
+    models = constant
+    for c in strengths:
+        fitted = training.fit_table(seen, widths.withColumn("c_value", F.lit(c)), spec)
+        models = models.unionByName(fitted.select("feed_id", "classes", "coef", "intercept", F.lit(c).alias("c_value")))
+    scored = evaluation.score_samples(rows.withColumn("feed_id", model_key), models, carry=("c_value",))
+    keys = ["feed_id", "c_value"]
+    counts = metrics.confusion_counts(scored.withColumn("feed_id", F.expr(f"(feed_id - fold) div {folds}")), keys)
+    feed = Window.partitionBy("feed_id")   # one row per strength
+    near = F.col("f1") >= F.max("f1").over(feed) - 1e-6
+    return (metrics.weighted_metrics(counts, keys).select(*keys, "n", "accuracy", "f1", near.alias("near"))
+            .withColumn("best", F.col("c_value") == F.min(F.when(F.col("near"), F.col("c_value"))).over(feed)).drop("near"))
+
+
+def svm_cross_validate_c(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validation of the squared-hinge SVM's regularisation strength per feed."""
+    return cross_validate(batching.shuffle_rows(_valid(spark, data_dir)), _settings(spark, data_dir), training.SVM)
+
+
 def train_feed_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: fit the configured model on all valid samples as the feed's next version.
 

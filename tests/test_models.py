@@ -3,6 +3,7 @@ import pytest
 
 from marginflow.functions import objectives as O
 from marginflow.operators import training
+from marginflow.plans import model_jobs
 
 RNG = np.random.default_rng(7)
 
@@ -89,6 +90,34 @@ def test_table_fit_equals_in_memory_fit(spark):
         assert np.allclose(table["intercept"], local["intercept"], atol=1e-6 * scale)
 
 
+def test_cross_validation_predicts_unseen_folds(spark):
+    strengths, folds = (0.01, 1.0), 3
+    x, y = blobs(n=60, scale=1.0)
+    rare = np.zeros(9, int)
+    rare[4] = 2   # the fold that holds this label is predicted from a single one
+    feeds = {5: (x, y), 6: (x[:9], rare), 7: (x[:5], np.ones(5, int))}
+    rows = [(f, i, i, [float(v) for v in xs[i]], int(ys[i])) for f, (xs, ys) in feeds.items() for i in range(len(ys))]
+    shuffled = spark.createDataFrame(rows, "feed_id long, obs_id long, pos long, features array<double>, label int")
+    settings = spark.createDataFrame([(f, 3, 9.0) for f in feeds], "feed_id long, n_features int, c_value double")
+    found = {(r.feed_id, r.c_value): r for r in model_jobs.cross_validate(shuffled, settings, training.SVM, strengths, folds).collect()}
+    assert set(found) == {(f, c) for f in (5, 6) for c in strengths}
+    for f in (5, 6):
+        xs, ys = feeds[f]
+        f1 = {}
+        for c in strengths:
+            pred = np.zeros(len(ys), int)
+            for fold in range(folds):
+                own = np.arange(len(ys)) % folds == fold
+                model = training.fit_one(xs[~own], ys[~own], training.SVM, c)
+                at = training.predict_positions(O.with_intercept(xs[own]), np.array(model["coef"]), np.array(model["intercept"]), len(model["classes"]))
+                pred[own] = np.array(model["classes"])[at]
+            accuracy, _, _, f1[c] = training.confusion_scores(ys, pred)
+            assert found[f, c].n == len(ys)
+            assert (found[f, c].accuracy, found[f, c].f1) == pytest.approx((accuracy, f1[c]))
+        best = min(c for c in strengths if f1[c] >= max(f1.values()) - 1e-6)
+        assert [c for c in strengths if found[f, c].best] == [best]
+
+
 def test_confusion_scores_definitions():
     y = np.array([0, 0, 1, 1, 2])
     p = np.array([0, 1, 1, 1, 1])
