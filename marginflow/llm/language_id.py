@@ -62,10 +62,14 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, sample_rows: int = 20_000) -> LanguageModel:
-    """Fit trigram probabilities on about ``sample_rows`` rows (text, lang, doc_id) at most, chosen by a hash of doc_id."""
-    usable = labelled.where("lang is not null and text is not null")
-    share = min(1.0, sample_rows / max(usable.count(), 1))
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    """Fit trigram probabilities on rows (text, lang, doc_id): all of a language, or about ``sample_rows`` of one that has more.
+
+    Each language has its own share, so that rare ones stay however many rows the others have.
+    """
+    usable = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
+    shares = usable.groupBy("lang").agg(F.least(F.lit(1.0), sample_rows / F.count("*")).alias("share"))
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) < F.col("share") * 2.0 ** 53
+    sample = usable.join(F.broadcast(shares), "lang").where(drawn)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

@@ -1,6 +1,7 @@
 """Language identification on held-out rows, and the whole pipeline, over the small tables."""
 
 import corpus_pipeline
+import pytest
 from marginflow.llm.language_id import fit_language_model, identify_languages
 from marginflow.sources.tables import load
 from pyspark.sql import functions as F
@@ -17,6 +18,14 @@ def test_languages_of_rows_that_the_model_has_not_seen(spark, small_dir):
     assert accepted > 0.8
 
 
+@pytest.mark.parametrize("common", [2_000, 12_000_000])
+def test_rare_languages_stay_in_the_model(spark, common):
+    rare = F.col("id") < 3
+    docs = spark.range(common + 3).select(F.col("id").alias("doc_id"), F.when(rare, "es").otherwise("en").alias("lang"),
+                                          F.when(rare, "los niños comen").otherwise("the children eat").alias("text"))
+    assert fit_language_model(docs, sample_rows=10).languages == ("en", "es")
+
+
 def test_pipeline_stages_keep_the_columns_and_pack_what_is_left(spark, small_dir):
     docs = load(spark, small_dir, "documents")
     columns = docs.columns
