@@ -18,9 +18,14 @@ from marginflow.llm.texts import stored
 from marginflow.sources.tables import load
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``dropped``, which are stored first so that the planner knows their size."""
-    return docs.join(stored(dropped.select("doc_id").distinct(), "dropped-documents"), "doc_id", "left_anti").select(docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``_row``, stored so that it stays; doc_id may be null or come more than once."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered ``rows`` but for those in ``dropped``, which are stored first so that the planner knows their size."""
+    return rows.join(stored(dropped.select("_row"), "dropped-documents"), "_row", "left_anti").drop("_row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,9 +35,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest doc_id."""
-    groups = near_duplicate_groups(docs, words=3, distance=3)
-    return without(docs, groups.where("doc_id <> component_id"))
+    """Of each group of near-duplicates, keep one row: that with the smallest doc_id, the first of several."""
+    rows = numbered(docs)
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words=3, distance=3)
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+            .select("first._row"))
+    return without(rows, rows.select("_row").join(kept, "_row", "left_anti")).select(docs.columns)
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +53,9 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = find_benchmark(docs, load(spark, sf_dir, "benchmark"))
-    return without(docs, found.where(F.size("spans") > 0))
+    rows = numbered(docs)
+    found = find_benchmark(rows.select(F.col("_row").alias("doc_id"), "text"), load(spark, sf_dir, "benchmark"))
+    return without(rows, found.where(F.size("spans") > 0).withColumnRenamed("doc_id", "_row")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,3 +35,19 @@ def test_pipeline_stages_keep_the_columns_and_pack_what_is_left(spark, small_dir
         assert docs.count() > 0
     places = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert places.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, small_dir):
+    one, other, third = ("the cat sat on the mat all day", "a ship left the harbour at night", "rain fell on seven grey hills")
+    docs = spark.createDataFrame([(4, one), (4, one), (2, one), (None, one), (None, other), (None, other), (5, third), (5, one + other)],
+                                 "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, small_dir)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(2, one), (None, other), (5, third), (5, one + other)], key=str)
+
+
+def test_leaks_go_by_row_not_by_id(spark, tmp_path):
+    item = "which of these ten words comes last in the given row"
+    spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"so {item} then"), (1, item), (1, "clean"), (None, "clean too")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(r["text"] for r in kept.collect()) == ["clean", "clean too"]
