@@ -52,9 +52,9 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or consist mostly of one shorter item."""
     rows = numbered(docs)
-    found = find_benchmark(rows.select(F.col("_row").alias("doc_id"), "text"), load(spark, sf_dir, "benchmark"))
+    found = find_benchmark(rows.select(F.col("_row").alias("doc_id"), "text"), load(spark, sf_dir, "benchmark"), short_share=0.5)
     return without(rows, found.where(F.size("spans") > 0).withColumnRenamed("doc_id", "_row")).select(docs.columns)
 
 

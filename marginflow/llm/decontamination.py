@@ -86,7 +86,8 @@ class LengthClass:
 class Benchmark:
     """The windows of benchmark items as search strings, and which items have each."""
 
-    def __init__(self, items: list[tuple[str | None, str]], window: int) -> None:
+    def __init__(self, items: list[tuple[str | None, str]], window: int, short_share: float = 0.0) -> None:
+        self.window, self.short_share = window, short_share
         owners: dict[bytes, set[str]] = defaultdict(set)
         for item, text in items:
             words = normalized([text.encode()]).tobytes().split()
@@ -111,6 +112,9 @@ class Benchmark:
             starts, numbers = np.array(hits).T
             first = np.searchsorted(words, starts)
             owner = np.searchsorted(ends, first, side="right")
+            if self.short_share:
+                counts = self.telling(first, numbers, owner, ends - begins)
+                first, numbers, owner = first[counts], numbers[counts], owner[counts]
             mark = np.zeros(len(words) + 1, np.int64)
             np.add.at(mark, first, 1)
             np.add.at(mark, first + self.words[numbers], -1)
@@ -125,6 +129,18 @@ class Benchmark:
                 covered[text] = list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))
         return ends - begins
 
+    def telling(self, first: np.ndarray, numbers: np.ndarray, owner: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """Which hits are whole windows, or of a short item that covers more than ``short_share`` of its text's words."""
+        order = np.lexsort([first, numbers, owner])
+        at, number, text = first[order], numbers[order], owner[order]
+        again = (np.diff(number) == 0) & (np.diff(text) == 0)
+        covers = self.words[number]
+        covers[:-1][again] = np.minimum(covers[:-1], np.diff(at))[again]   # up to where the item comes again
+        group = np.append(0, np.cumsum(~again))
+        out = np.zeros(len(order), bool)
+        out[order] = np.bincount(group, covers)[group] > self.short_share * n_words[text]
+        return out | (self.words[numbers] >= self.window)
+
 
 FOUND = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()),
                    ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("items", pa.list_(pa.string()))])
@@ -144,12 +160,13 @@ def _blocks(items: Iterable, limit: int) -> Iterator[list[tuple[str | None, str]
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
-                   block_bytes: int = BENCHMARK_BYTES) -> DataFrame:
+                   block_bytes: int = BENCHMARK_BYTES, short_share: float = 0.0) -> DataFrame:
     """For every row of ``docs`` (doc_id, text): n_words, the spans of words inside benchmark windows, and their items.
 
     A window is ``window`` consecutive words of an item (item_id, text), or a shorter item as a whole.  Spans are
     maximal runs of word numbers, end excluded.  Null texts have no words, and items without words match nothing;
-    a window of an item without id counts but names no item.
+    a window of an item without id counts but names no item.  A shorter item counts only in texts of whose words it
+    covers more than ``short_share``, so that common words alone needn't make a text suspect.
     """
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text")
@@ -158,7 +175,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
         last = number == len(blocks) - 1
 
         def scan(batches: Iterator[pa.RecordBatch], block=block, last=last) -> Iterator[pa.RecordBatch]:
-            patterns = Benchmark(block, window)
+            patterns = Benchmark(block, window, short_share)
             for part, texts in text_slices(batches):
                 n = part.num_rows
                 before = part.column("spans").to_pylist() if "spans" in part.schema.names else [[]] * n

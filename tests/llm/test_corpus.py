@@ -51,3 +51,13 @@ def test_leaks_go_by_row_not_by_id(spark, tmp_path):
     docs = spark.createDataFrame([(None, f"so {item} then"), (1, item), (1, "clean"), (None, "clean too")], "doc_id long, text string")
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert sorted(r["text"] for r in kept.collect()) == ["clean", "clean too"]
+
+
+def test_short_benchmark_items_drop_only_documents_that_mostly_consist_of_them(spark, tmp_path):
+    items = [("a", "yes"), ("b", "no"), ("c", "what is the sum"), ("d", "which of these ten words comes last in the given row")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = ["yes, the ship came in", "yes no", "they asked what is the sum of it all", "which of these ten words", "", None]
+    leaks = ["Yes!", "yes yes yes, so", "So what is the sum? What is the sum?", "a " * 50 + items[3][1]]
+    docs = spark.createDataFrame(list(enumerate(clean + leaks)), "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(len(clean)))
