@@ -11,19 +11,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginflow.llm.texts import stored, text_slices
 
 BITS = 64
-#: Fingerprints below one subtree, two of which a task joins.
+#: Fingerprints below one subtree at most, two of which a task joins.
 SUBTREE = 1 << 17
+#: Bits by which pairs with a larger subtree are split further.
+SPLIT_BITS = 4
 #: Node pairs that are walked at once.
 WALK = 1 << 18
 
@@ -121,19 +124,45 @@ def near_groups(values: np.ndarray, left: int, depth: int, distance: int) -> np.
     return groups.root
 
 
-def near_links(distinct: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) between the ``member`` numbers of near fingerprints that connect all groups of them."""
-    depth = min(16, max(4, math.ceil(math.log2(max(distinct.count(), 1) / SUBTREE))))
-    masks = [sum(1 << bit for bit in bits) for k in range(min(distance, depth) + 1) for bits in combinations(range(depth), k)]
-    node = F.shiftrightunsigned("fingerprint", BITS - depth)
-    paired = (distinct.withColumn("node", node).withColumn("other", F.explode(F.array(*[F.lit(m).cast("long") for m in masks])))
-              .withColumn("other", F.col("node").bitwiseXOR(F.col("other")))
-              .select("fingerprint", "member", F.least("node", "other").alias("low"), F.greatest("node", "other").alias("high")))
+def subtree_pairs(distinct: DataFrame, distance: int, subtree: int = SUBTREE) -> DataFrame:
+    """Deal out fingerprints to the pairs of subtrees in which near ones meet, named by ``depth``, ``low`` and ``high``.
+
+    Where many fingerprints share their leading bits, pairs are split by further bits until no side exceeds ``subtree``.
+    """
+    def masks(bits: int) -> Column:
+        found = [sum(1 << bit for bit in own) for k in range(min(distance, bits) + 1) for own in combinations(range(bits), k)]
+        return F.explode(F.array(*[F.lit(m).cast("long") for m in found]))
 
+    depth = min(16, max(4, math.ceil(math.log2(max(distinct.count(), 1) / subtree))))
+    node = F.shiftrightunsigned("fingerprint", BITS - depth)
+    pairs = (distinct.select("fingerprint", "member", node.alias("node"), masks(depth).alias("mask"))
+             .withColumn("other", F.col("node").bitwiseXOR(F.col("mask"))))
+    done = []
+    while True:
+        pairs = pairs.select("fingerprint", "member", F.lit(depth).alias("depth"), F.least("node", "other").alias("low"),
+                             F.greatest("node", "other").alias("high"))
+        sizes = distinct.groupBy(F.shiftrightunsigned("fingerprint", BITS - depth).alias("node")).count()
+        crowded = stored(sizes.where(F.col("count") > subtree).select("node"), "crowded-subtrees")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, done, pairs)
+        for side in ("low", "high"):
+            pairs = pairs.join(F.broadcast(crowded.select(F.col("node").alias(side), F.lit(True).alias(f"{side}_crowded"))), side, "left")
+        split = F.coalesce("low_crowded", "high_crowded", F.lit(False))
+        done.append(pairs.where(~split).select("fingerprint", "member", "depth", "low", "high"))
+        apart = F.col("low").bitwiseXOR(F.col("high"))
+        depth += SPLIT_BITS
+        node = F.shiftrightunsigned("fingerprint", BITS - depth)
+        pairs = (pairs.where(split).select("fingerprint", "member", node.alias("node"), apart.alias("apart"), masks(SPLIT_BITS).alias("mask"))
+                 .where(F.bit_count("apart") + F.bit_count("mask") <= distance)
+                 .withColumn("other", F.col("node").bitwiseXOR(F.shiftleft("apart", SPLIT_BITS)).bitwiseXOR(F.col("mask"))))
+
+
+def near_links(distinct: DataFrame, distance: int, subtree: int = SUBTREE) -> DataFrame:
+    """Links (a, b) between the ``member`` numbers of near fingerprints that connect all groups of them."""
     def join(table: pa.Table) -> pa.Table:
         values, members = table["fingerprint"].to_numpy().view(np.uint64), table["member"].to_numpy()
         order = np.argsort(values)
-        values, members = values[order], members[order]
+        values, members, depth = values[order], members[order], table["depth"][0].as_py()
         first = int(np.searchsorted(values >> np.uint64(BITS - depth), table["low"][0].as_py(), side="right"))
         if table["low"][0].as_py() != table["high"][0].as_py() and first in (0, len(values)):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
@@ -141,7 +170,7 @@ def near_links(distinct: DataFrame, distance: int) -> DataFrame:
         linked = np.flatnonzero(root != np.arange(len(root)))
         return pa.table({"a": members[linked], "b": members[root[linked]]})
 
-    return paired.groupBy("low", "high").applyInArrow(join, "a long, b long")
+    return subtree_pairs(distinct, distance, subtree).groupBy("depth", "low", "high").applyInArrow(join, "a long, b long")
 
 
 def connected(links: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
 """Language identification on held-out rows, and the whole pipeline, over the small tables."""
 
+import random
+from itertools import combinations
+
 import corpus_pipeline
 import pytest
 from marginflow.llm.language_id import fit_language_model, identify_languages
+from marginflow.llm.near_duplicates import connected, near_links, subtree_pairs
 from marginflow.sources.tables import load
 from pyspark.sql import functions as F
 
@@ -61,3 +65,21 @@ def test_short_benchmark_items_drop_only_documents_that_mostly_consist_of_them(s
     docs = spark.createDataFrame(list(enumerate(clean + leaks)), "doc_id long, text string")
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(len(clean)))
+
+
+def test_fingerprints_with_equal_leading_bits_are_joined_in_small_parts(spark):
+    rng = random.Random(3)
+    alike = [0x5A5A5 << 44 | rng.getrandbits(12) << 32 | 7 for _ in range(400)]
+    values = sorted({*alike, *[x ^ 1 << rng.randrange(63) for x in alike[:100]], *[rng.getrandbits(63) for _ in range(100)]})
+    distinct = spark.createDataFrame(list(enumerate(values)), "member long, fingerprint long").select("fingerprint", "member")
+    largest = subtree_pairs(distinct, 2, subtree=50).groupBy("depth", "low", "high").count().agg({"count": "max"}).first()[0]
+    assert largest <= 100
+    expected = list(range(len(values)))
+    near = [(a, b) for a, b in combinations(range(len(values)), 2) if (values[a] ^ values[b]).bit_count() <= 2]
+    before = None
+    while before != expected:
+        before = expected.copy()
+        for a, b in near:
+            expected[a] = expected[b] = min(expected[a], expected[b])
+    groups = dict(map(tuple, connected(near_links(distinct, 2, subtree=50)).collect()))
+    assert [groups.get(i, i) for i in range(len(values))] == expected
