@@ -9,19 +9,23 @@ text are searched side by side.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginflow.llm.texts import text_slices
+from marginflow.llm.texts import stored, text_slices
 
 WINDOW_WORDS = 10
 #: Bytes of benchmark text whose tables a task holds at once; a larger benchmark takes several passes.
 BENCHMARK_BYTES = 16 << 20
+#: Words of a benchmark item that stay together; a longer item is cut, without losing windows.
+PIECE_WORDS = 10_000
 #: Search strings are split at these lengths, so that short ones don't shorten the steps of long ones.
 LENGTH_CLASSES = (0, 8, 20, 40)
 TABLE_BITS = 18
@@ -142,21 +146,44 @@ class Benchmark:
         return out | (self.words[numbers] >= self.window)
 
 
-FOUND = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()),
+FOUND = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_words", pa.int64()),
                    ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("items", pa.list_(pa.string()))])
-FOUND_DDL = "doc_id long, text string, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
-
-
-def _blocks(items: Iterable, limit: int) -> Iterator[list[tuple[str | None, str]]]:
-    block, size = [], 0
-    for row in items:
-        block.append((row.item_id, row.text))
-        size += len(row.text)
-        if size >= limit:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+FOUND_DDL = "row long, doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
+
+
+def benchmark_pieces(benchmark: DataFrame, window: int, words: int = PIECE_WORDS) -> DataFrame:
+    """Benchmark items (item_id, text) in pieces of about ``words`` words that have the same windows together."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_slices(batches):
+            for item, text in zip(part.column("item_id").to_pylist(), texts.to_pylist(), strict=True):
+                own = normalized([text.encode()]).tobytes().split()
+                pieces = [b" ".join(own[i:i + words + window - 1]).decode() for i in range(0, max(1, len(own) - window + 1), words)]
+                yield pa.RecordBatch.from_arrays([pa.array([item] * len(pieces), pa.string()), pa.array(pieces)], ["item_id", "text"])
+
+    return (benchmark.where("text is not null").select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+            .mapInArrow(cut, "item_id string, text string"))
+
+
+def merged(passes: list[DataFrame]) -> DataFrame:
+    """One row for each document from what several passes have found in it."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = []
+            for row in batch.column("spans").to_pylist():
+                own: list[dict[str, int]] = []
+                for span in sorted(row, key=lambda s: s["start"]):
+                    if own and span["start"] <= own[-1]["end"]:
+                        own[-1]["end"] = max(own[-1]["end"], span["end"])
+                    else:
+                        own.append(span)
+                spans.append(own)
+            items = [sorted(set(x)) for x in batch.column("items").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(spans, FOUND.field("spans").type),
+                                              pa.array(items, FOUND.field("items").type)], schema=FOUND)
+
+    together = [F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items")]
+    return (reduce(DataFrame.union, passes).groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), *together)
+            .mapInArrow(merge, FOUND_DDL))
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
@@ -168,24 +195,31 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     a window of an item without id counts but names no item.  A shorter item counts only in texts of whose words it
     covers more than ``short_share``, so that common words alone needn't make a text suspect.
     """
-    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("string"), "text")
-    blocks = list(_blocks(items.toLocalIterator(), block_bytes)) or [[]]
-    for number, block in enumerate(blocks):
-        last = number == len(blocks) - 1
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    size = benchmark.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    n_blocks = max(1, math.ceil(size / block_bytes))
+    pieces = benchmark_pieces(benchmark, window).withColumn("block", F.pmod(F.xxhash64("text"), F.lit(n_blocks)))
+    if n_blocks > 1:
+        rows, pieces = stored(rows, "numbered-documents"), stored(pieces, "benchmark-blocks")
 
-        def scan(batches: Iterator[pa.RecordBatch], block=block, last=last) -> Iterator[pa.RecordBatch]:
+    def search(number: int) -> DataFrame:
+        block = [(r["item_id"], r["text"]) for r in pieces.where(F.col("block") == number).collect()]
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             patterns = Benchmark(block, window, short_share)
             for part, texts in text_slices(batches):
-                n = part.num_rows
-                before = part.column("spans").to_pylist() if "spans" in part.schema.names else [[]] * n
-                spans = [[(s["start"], s["end"]) for s in row] for row in before]
-                names = [set(x) for x in part.column("items").to_pylist()] if "items" in part.schema.names else [set() for _ in range(n)]
+                spans: list[list[tuple[int, int]]] = [[] for _ in range(part.num_rows)]
+                names: list[set[str]] = [set() for _ in range(part.num_rows)]
                 n_words = patterns.search(texts.cast(pa.binary()).to_pylist(), spans, names)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.nulls(n, pa.string()) if last else texts, pa.array(n_words),
+                    [part.column("row"), part.column("doc_id"), pa.array(n_words),
                      pa.array([[{"start": a, "end": b} for a, b in row] for row in spans], FOUND.field("spans").type),
                      pa.array([sorted(x) for x in names], FOUND.field("items").type)], schema=FOUND)
 
-        found = found.mapInArrow(scan, FOUND_DDL)
-    return found.drop("text")
+        return rows.mapInArrow(scan, FOUND_DDL)
+
+    if n_blocks == 1:
+        return search(0).drop("row")
+    # each pass is over before the next block is read; all but the first keep only documents with a match
+    passes = [stored(search(n) if n == 0 else search(n).where(F.size("spans") > 0), "benchmark-matches") for n in range(n_blocks)]
+    return merged(passes).drop("row")

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import corpus_pipeline
 import pytest
+from marginflow.llm import decontamination
 from marginflow.llm.language_id import fit_language_model, identify_languages
 from marginflow.llm.near_duplicates import connected, near_links, subtree_pairs
 from marginflow.sources.tables import load
@@ -83,3 +84,19 @@ def test_fingerprints_with_equal_leading_bits_are_joined_in_small_parts(spark):
             expected[a] = expected[b] = min(expected[a], expected[b])
     groups = dict(map(tuple, connected(near_links(distinct, 2, subtree=50)).collect()))
     assert [groups.get(i, i) for i in range(len(values))] == expected
+
+
+def test_a_benchmark_in_many_blocks_is_searched_block_by_block(spark, monkeypatch):
+    words = [f"w{i}" for i in range(300)]
+    items = spark.createDataFrame([("long", " ".join(words)), ("b", " ".join(words[40:60])), ("c", "short one")], "item_id string, text string")
+    texts = [" ".join(words[20:90]), "x " + " ".join(words[45:56]) + " short one", "clean", None, " ".join(words[200:209])]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[0]), *[(None, t) for t in texts[1:]]], "doc_id long, text string")
+    pieces = decontamination.benchmark_pieces(items, 10, words=50)
+    assert max(len(r["text"].split()) for r in pieces.collect()) == 59
+    blocks = []
+    monkeypatch.setattr(decontamination, "stored", lambda df, purpose: blocks.append(purpose) or corpus_pipeline.stored(df, purpose))
+    whole = decontamination.find_benchmark(docs, items)
+    assert not blocks
+    parts = decontamination.find_benchmark(docs, pieces, block_bytes=300)
+    assert blocks.count("benchmark-matches") > 3
+    assert sorted(map(str, parts.collect())) == sorted(map(str, whole.collect()))
