@@ -4,8 +4,8 @@ Every window of ``WINDOW`` bytes holds one anchor: the smallest of its hashed
 32-byte strings.  Equal windows have equal anchors, so
 
 1. anchors that occur in one place only are ruled out, with four bytes each;
-2. the suffixes around the others meet by anchor in a shard, are sorted, and those
-   whose common prefix spans a window share it; the smallest doc_id keeps it;
+2. the windows around the others meet by anchor in a shard; those with two equal
+   hashes of the anchor and equal bytes around it are one, which the smallest doc_id keeps;
 3. each chunk of documents gets back one bit per window.
 
 Text moves between tasks once, compressed, and shards grow in number, not in size.
@@ -28,12 +28,13 @@ ANCHOR = 32
 SPREAD = WINDOW - ANCHOR + 1          # strings of ANCHOR bytes in a window, and windows around an anchor at most
 SIDE = SPREAD - 1                     # bytes that windows have before and after their anchor, together
 AROUND = np.append(np.arange(-SIDE, 0), ANCHOR + np.arange(SIDE))
-RECORD = 10 + len(AROUND)
+RECORD = 10 + len(AROUND) + 8
 #: Text bytes that are hashed at once, at some 70 bytes of memory each.
 CHUNK_BYTES = 1 << 19
 #: Text bytes whose anchors one shard takes, about a tenth as many.
 SHARD_BYTES = 8 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
+CHECK = np.uint64(0xD6E8FEB86659FD93)
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -105,7 +106,7 @@ class Anchors:
         """Distinct surroundings of the chosen anchors, ordered by hash; which anchors have each; its smallest doc_id.
 
         A record is the anchor's hash, the bytes before it in its first window, the number of windows, and what the
-        windows have on either side of the anchor.
+        windows have on either side of the anchor, and a second hash of the anchor, independent of the first.
         """
         before = (self.at - self.first)[chosen]
         count = (self.last - self.first)[chosen] + 1
@@ -113,7 +114,12 @@ class Anchors:
         text = self.data[np.clip(index, 0, max(len(self.data) - 1, 0))]
         text[(AROUND < -before[:, None]) | (AROUND >= (WINDOW - before + count - 1)[:, None])] = 0
         head = self.hash[chosen].astype(">u8").view(np.uint8).reshape(-1, 8)
-        whole = np.hstack([head, before.astype(np.uint8)[:, None], count.astype(np.uint8)[:, None], text])
+        eights = np.ndarray(max(len(self.data) - 7, 0), "<u8", self.data, strides=(1,))   # the 8 bytes from each position
+        second = np.zeros(len(chosen), np.uint64)
+        for i in range(0, ANCHOR, 8):
+            second = (second ^ eights[self.at[chosen] + i]) * CHECK
+            second ^= second >> np.uint64(32)
+        whole = np.hstack([head, before.astype(np.uint8)[:, None], count.astype(np.uint8)[:, None], text, second.view(np.uint8).reshape(-1, 8)])
         distinct, number = np.unique(as_keys(whole), return_inverse=True)
         least = np.full(len(distinct), NO_ID)
         np.minimum.at(least, number, ids[self.doc[chosen]])
@@ -146,7 +152,7 @@ def settle(records: np.ndarray, ids: np.ndarray) -> np.ndarray:
             if not len(own):
                 continue
             begin = 10 + SIDE - before
-            _, group = np.unique(as_keys(np.hstack([rows[own, :8], rows[own, begin:begin + SIDE]])), return_inverse=True)
+            _, group = np.unique(as_keys(np.hstack([rows[own, :8], rows[own, -8:], rows[own, begin:begin + SIDE]])), return_inverse=True)
             first = np.full(group.max() + 1, NO_ID)
             np.minimum.at(first, group, least[own])
             bits[own] |= np.where(first[group] < least[own], 1 << step, 0)

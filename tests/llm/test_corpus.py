@@ -4,10 +4,12 @@ import random
 from itertools import combinations
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from marginflow.llm import decontamination
 from marginflow.llm.language_id import fit_language_model, identify_languages
 from marginflow.llm.near_duplicates import connected, near_links, subtree_pairs
+from marginflow.llm.repeats import WINDOW, Anchors, settle
 from marginflow.sources.tables import load
 from pyspark.sql import functions as F
 
@@ -100,3 +102,20 @@ def test_a_benchmark_in_many_blocks_is_searched_block_by_block(spark, monkeypatc
     parts = decontamination.find_benchmark(docs, pieces, block_bytes=300)
     assert blocks.count("benchmark-matches") > 3
     assert sorted(map(str, parts.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_different_anchors_with_one_hash_are_not_taken_for_a_repeat():
+    text = np.frombuffer(b"seven grey geese fly over the harbour before sunset", np.uint8)[:WINDOW]
+    bounds = np.array([0, WINDOW])
+    first = Anchors(text, bounds)
+    compared = 0
+    for i in range(int(first.at[0]), int(first.at[0]) + 32):
+        other = text.copy()
+        other[i] += 1
+        second = Anchors(other, bounds)
+        if second.at[0] == first.at[0]:
+            second.hash = first.hash   # as if the hashes had collided
+            records = np.vstack([a.records(np.array([0]), np.array([n]))[0] for n, a in enumerate((first, second))])
+            assert settle(records, np.array([0, 1])).tolist() == [0, 0]
+            compared += 1
+    assert compared
