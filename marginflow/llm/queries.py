@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginflow.llm import decontamination, language_id, near_duplicates, packing, quality, repeats, token_counts, token_files, url_rules
+from marginflow.llm import (
+    decontamination, hard_negatives, katz, language_id, near_duplicates, packing, phrases, quality, repeats, token_counts, token_files,
+    url_rules)
 from marginflow.llm.pieces import read_tokenizer
 from marginflow.sources.tables import load, scratch_dir
 
@@ -101,3 +103,24 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         suffix=F.substring_index(host, ".", -1))
     return found.select("page_id", F.col("found_language").alias("language"), F.col("language_confidence").alias("confidence"),
                         F.col("language_accepted").alias("accepted"))
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, whose labels are partly wrong, as mislabelled sources are."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vector = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    rows = load(spark, data_dir, "embeddings").where(F.col("label").isNotNull() & finite)
+    return hard_negatives.mine_hard_negatives(rows.select("vec_id", label.alias("label"), vector.alias("vector")), F.col("vec_id") % 100 == 0)
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 closest phrases of every language in the documents."""
+    return phrases.mine_phrases(load(spark, data_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a language model that six sevenths of them train."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return katz.score_texts(load(spark, data_dir, "documents"), ~held_out).select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
