@@ -21,13 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginflow.llm.texts import stored, text_slices
-from marginflow.llm.words import dealt, in_order, lists, mixed, split_words, with_answers
+from marginflow.llm.words import blobs, dealt, in_order, lists, mixed, split_words, unblobbed, with_answers
 
 #: Tokens of a block, and distinct n-grams that blocks send to one part of a table, about.
-BLOCK_TOKENS = 1 << 21
-TABLE_KEYS = 1 << 22
+BLOCK_TOKENS = 3 << 19
+TABLE_KEYS = 1 << 21
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
+#: Bytes that tell the keys of one part of a table apart.
+KEY_BYTES = 6
 #: The number that stands for a text's end, and for what comes before its first word.
 EDGE = 0
 
@@ -65,8 +67,8 @@ def number_tokens(rows: DataFrame) -> DataFrame:
             every = lambda name: pa.concat_arrays([p.column(name) for p, _, _ in held])
             return pa.RecordBatch.from_arrays(
                 [held[0][0].column("row")[:1], lists([0, len(lengths)], every("doc_id")), lists([0, len(lengths)], every("trains")),
-                 lists([0, len(lengths)], (lengths + 1).astype(np.int32)), lists([0, len(hashes) + 1], np.append(np.uint64(EDGE), hashes).view(np.int64)),
-                 lists([0, len(tokens)], tokens)], ["block", "doc_id", "trains", "lengths", "words", "tokens"])
+                 lists([0, len(lengths)], (lengths + 1).astype(np.int32)), pa.array([len(tokens)]), blobs([0, len(hashes) + 1], np.append(np.uint64(EDGE), hashes)),
+                 blobs([0, len(tokens)], tokens)], ["block", "doc_id", "trains", "lengths", "n_tokens", "words", "tokens"])
 
         for part, texts in text_slices(batches):
             words, text, _ = split_words(texts)
@@ -78,7 +80,7 @@ def number_tokens(rows: DataFrame) -> DataFrame:
         if held:
             yield flush()
 
-    return rows.mapInArrow(blocks, "block long, doc_id array<long>, trains array<boolean>, lengths array<int>, words array<long>, tokens array<int>")
+    return rows.mapInArrow(blocks, "block long, doc_id array<long>, trains array<boolean>, lengths array<int>, n_tokens long, words binary, tokens binary")
 
 
 class Grams:
@@ -86,14 +88,14 @@ class Grams:
 
     def __init__(self, row: pa.RecordBatch, order: int) -> None:
         self.lengths = row.column("lengths").flatten().to_numpy()
-        words = row.column("words").flatten().to_numpy().view(np.uint64)
+        words = unblobbed(row.column("words"), "<u8")
         trains = row.column("trains").flatten().to_numpy(zero_copy_only=False)
         self.trains = np.repeat(trains, self.lengths)
         # every text follows order - 1 edges, so that all its tokens have whole histories
         edges = order - 1
         self.real = np.arange(len(self.trains)) + np.repeat(np.arange(1, len(self.lengths) + 1) * edges, self.lengths)
         padded = np.full(len(self.trains) + edges * len(self.lengths), words[0])
-        padded[self.real] = words[row.column("tokens").flatten().to_numpy()]
+        padded[self.real] = words[unblobbed(row.column("tokens"), "<i4")]
         self.keys = [padded]
         for size in range(1, order):
             self.keys.append(mixed(self.keys[-1] + np.uint64(size)) + np.append(padded[:size], padded[:-size]))
@@ -107,45 +109,52 @@ class Grams:
         return self.keys[size - 1][self.real - 1]
 
 
-def answer_of(row: pa.RecordBatch, column: str, name: str, hashes: np.ndarray, tables: int, size: int) -> np.ndarray:
+def answer_of(row: pa.RecordBatch, column: str, name: str, kind: str, hashes: np.ndarray, tables: int, size: int) -> np.ndarray:
     """What the tables of n-grams of ``size`` words answered, in the order of the keys that a block asked for."""
     found = row.column(column).flatten()
     mine = found.filter(pa.array(found.field("shard").to_numpy() // tables == size))
-    return in_order([mine.field(name).flatten().to_numpy()], dealt(mixed(hashes), tables)[0]) if len(mine) else np.zeros(0)
+    return in_order([unblobbed(mine.field(name), kind)], dealt(mixed(hashes), tables)[0])
 
 
 def question(block: pa.Array, hashes: np.ndarray, tables: int, size: int, **values: np.ndarray) -> pa.RecordBatch:
     """A row for each table that knows some of the keys; ``size`` goes into the number of the table."""
     order, numbers, cuts = dealt(mixed(hashes), tables)
+    keys = blobs(cuts, hashes[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
     return pa.RecordBatch.from_arrays(
-        [block.take(pa.array(np.zeros(len(numbers), np.int32))), pa.array(numbers + size * tables), lists(cuts, hashes.view(np.int64)[order]),
-         *[lists(cuts, v[order]) for v in values.values()]], ["block", "shard", "keys", *values])
+        [block.take(pa.array(np.zeros(len(numbers), np.int32))), pa.array(numbers + size * tables), keys,
+         *[blobs(cuts, v[order]) for v in values.values()]], ["block", "shard", "keys", *values])
+
+
+def same_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each key that blocks sent to one part of a table, and where each block's keys begin and end."""
+    sent = [np.frombuffer(k.as_buffer(), np.uint8).reshape(-1, KEY_BYTES) for k in table["keys"]]
+    whole = np.zeros((sum(map(len, sent)), 8), np.uint8)
+    whole[:, :KEY_BYTES] = np.concatenate(sent)
+    return pa.array(whole.view("<i8")[:, 0]).dictionary_encode().indices.to_numpy(), np.append(0, np.cumsum([len(k) for k in sent]))
 
 
 def sum_counts(table: pa.Table) -> pa.Table:
     """Total counts: each block gets twice that of its n-grams, plus one where it is to speak for the n-gram."""
-    asked = table["keys"].combine_chunks()
-    place = asked.flatten().dictionary_encode().indices.to_numpy()
-    totals = np.bincount(place, table["counts"].combine_chunks().flatten().to_numpy()).astype(np.int64)
+    place, bounds = same_keys(table)
+    totals = np.bincount(place, unblobbed(table["counts"], "<i4")).astype(np.int64)
     speaks = np.zeros(len(place), np.int64)
     speaks[np.unique(place, return_index=True)[1]] = 1
     stats = np.append(np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3), totals.sum())
-    n, bounds = len(table), np.append(0, np.cumsum(asked.value_lengths().to_numpy()))
+    n = len(table)
     return pa.table({"block": pa.concat_arrays([*table["block"].chunks, pa.nulls(1, pa.int64())]),
                      "shard": pa.array([table["shard"][0].as_py()] * (n + 1), pa.int32()),
-                     "totals": lists(np.append(bounds, bounds[-1] + len(stats)), np.append(2 * totals[place] + speaks, stats))})
+                     "totals": blobs(np.append(bounds, bounds[-1]), 2 * totals[place] + speaks),
+                     "stats": lists(np.append(np.zeros(n + 1, np.int32), len(stats)), stats)})
 
 
 def weigh_histories(table: pa.Table) -> pa.Table:
     """For each history, what its followers' counts are divided by, and the weight of the shorter history after it."""
-    asked = table["keys"].combine_chunks()
-    place = asked.flatten().dictionary_encode().indices.to_numpy()
-    count, lost, lower = (np.bincount(place, table[c].combine_chunks().flatten().to_numpy()) for c in ("count", "lost", "lower"))
+    place, bounds = same_keys(table)
+    count, lost, lower = (np.bincount(place, unblobbed(table[c], "<f8")) for c in ("count", "lost", "lower"))
     extra = np.where(lost > 0, 0.0, 1.0)   # something must be left over
     whole = count + extra
     weight = np.where(count > 0, (lost + extra) / whole / np.maximum(1 - lower, np.finfo(float).tiny), 1.0)
-    bounds = np.append(0, np.cumsum(asked.value_lengths().to_numpy()))
-    return pa.table({"block": table["block"], "shard": table["shard"], "whole": lists(bounds, whole[place]), "weight": lists(bounds, weight[place])})
+    return pa.table({"block": table["block"], "shard": table["shard"], "whole": blobs(bounds, whole[place]), "weight": blobs(bounds, weight[place])})
 
 
 def score_texts(docs: DataFrame, trains: Column, order: int = 2) -> DataFrame:
@@ -161,7 +170,7 @@ def score_texts(docs: DataFrame, trains: Column, order: int = 2) -> DataFrame:
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
                        F.coalesce(trains, F.lit(False)).alias("trains"), F.col("text").cast("string").alias("text"))
     blocks = stored(number_tokens(rows), "numbered-tokens")
-    n_tokens = blocks.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     tables = max(docs.sparkSession.sparkContext.defaultParallelism, -(-n_tokens // TABLE_KEYS))
 
     def singly(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Grams]]:
@@ -173,11 +182,11 @@ def score_texts(docs: DataFrame, trains: Column, order: int = 2) -> DataFrame:
         for row, grams in singly(batches):
             for size in range(1, order + 1):
                 keys, place = np.unique(grams.of(size), return_inverse=True)
-                yield question(row.column("block"), keys, tables, size, counts=np.bincount(place[grams.trains], minlength=len(keys)))
+                yield question(row.column("block"), keys, tables, size, counts=np.bincount(place[grams.trains], minlength=len(keys)).astype(np.int32))
 
-    counted = stored(blocks.mapInArrow(ask_counts, "block long, shard int, keys array<long>, counts array<long>")
-                     .groupBy("shard").applyInArrow(sum_counts, "block long, shard int, totals array<long>"), "ngram-counts")
-    spread = counted.where("block is null").select(F.expr(f"shard div {tables}").alias("size"), F.posexplode("totals").alias("r", "n"))
+    counted = stored(blocks.mapInArrow(ask_counts, "block long, shard int, keys binary, counts binary")
+                     .groupBy("shard").applyInArrow(sum_counts, "block long, shard int, totals binary, stats array<long>"), "ngram-counts")
+    spread = counted.where("block is null").select(F.expr(f"shard div {tables}").alias("size"), F.posexplode("stats").alias("r", "n"))
     stats = np.zeros((order + 1, DISCOUNTED + 4), np.int64)
     for r in spread.groupBy("size", "r").agg(F.sum("n").alias("n")).collect():
         stats[r["size"], r["r"]] = r["n"]
@@ -191,13 +200,13 @@ def score_texts(docs: DataFrame, trains: Column, order: int = 2) -> DataFrame:
     def evaluate(row: pa.RecordBatch, grams: Grams, longest: int) -> tuple[np.ndarray, np.ndarray]:
         """The count of each token, and its probability after ``longest - 1`` words."""
         keys, place = np.unique(grams.of(1), return_inverse=True)
-        counts = (answer_of(row, "answers", "totals", keys, tables, 1) >> 1)[place]
+        counts = (answer_of(row, "answers", "totals", "<i8", keys, tables, 1) >> 1)[place]
         p = np.where(counts > 0, discounted(counts, kept[1]) / whole, unknown)
         for size in range(2, longest + 1):
             keys, place = np.unique(grams.of(size), return_inverse=True)
-            seen = (answer_of(row, "answers", "totals", keys, tables, size) >> 1)[place]
+            seen = (answer_of(row, "answers", "totals", "<i8", keys, tables, size) >> 1)[place]
             keys, place = np.unique(grams.before(size - 1), return_inverse=True)
-            total, weight = (answer_of(row, f"weights_{size}", n, keys, tables, size)[place] for n in ("whole", "weight"))
+            total, weight = (answer_of(row, f"weights_{size}", n, "<f8", keys, tables, size)[place] for n in ("whole", "weight"))
             p = np.where(seen > 0, discounted(seen, kept[size]) / total, weight * p)
         return counts, p
 
@@ -205,7 +214,7 @@ def score_texts(docs: DataFrame, trains: Column, order: int = 2) -> DataFrame:
         for row, grams in singly(batches):
             _, lower = evaluate(row, grams, size - 1)
             keys, first = np.unique(grams.of(size), return_index=True)
-            answer = answer_of(row, "answers", "totals", keys, tables, size)
+            answer = answer_of(row, "answers", "totals", "<i8", keys, tables, size)
             mine = np.flatnonzero((answer > 1) & (answer & 1 > 0))
             count, first = answer[mine] >> 1, first[mine]
             histories, place = np.unique(grams.before(size - 1), return_inverse=True)
@@ -216,8 +225,8 @@ def score_texts(docs: DataFrame, trains: Column, order: int = 2) -> DataFrame:
     known = with_answers(blocks, counted, "totals")
     for size in range(2, order + 1):
         known = stored(known, "tokens-with-counts")
-        asked = known.mapInArrow(partial(ask_weights, size=size), "block long, shard int, keys array<long>, count array<double>, lost array<double>, lower array<double>")
-        weights = asked.groupBy("shard").applyInArrow(weigh_histories, "block long, shard int, whole array<double>, weight array<double>")
+        asked = known.mapInArrow(partial(ask_weights, size=size), "block long, shard int, keys binary, count binary, lost binary, lower binary")
+        weights = asked.groupBy("shard").applyInArrow(weigh_histories, "block long, shard int, whole binary, weight binary")
         found = with_answers(known.select("block"), weights, "whole", "weight").withColumnRenamed("answers", f"weights_{size}")
         known = known.join(found.hint("shuffle_hash"), "block")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 import numpy as np
@@ -57,6 +58,18 @@ def lists(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values) if isinstance(values, np.ndarray) else values)
 
 
+def blobs(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
+    """The bytes of the rows of ``values`` between neighbouring bounds: Spark copies them whole, unlike lists."""
+    width = values.itemsize * math.prod(values.shape[1:])
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(np.asarray(bounds, np.int32) * np.int32(width)),
+                                                                pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def unblobbed(column: pa.Array | pa.ChunkedArray, kind: str) -> np.ndarray:
+    """The numbers of all blobs of a column, one after another."""
+    return np.concatenate([np.zeros(0, kind), *[np.frombuffer(b.as_buffer(), kind) for b in column]])
+
+
 def in_order(answers: Iterable[np.ndarray], order: np.ndarray) -> np.ndarray:
     """Answers of a block's shards, in ascending order of shards, put back in the order of the block's keys."""
     found = np.concatenate([np.zeros(0, np.int64), *answers])
