@@ -101,6 +101,23 @@ def data_stats(loss: str, z: np.ndarray, y: np.ndarray, theta: np.ndarray,
     return np.concatenate([[float(val.sum())], g, h.reshape(-1)])
 
 
+def line_values(loss: str, z: np.ndarray, y: np.ndarray, theta: np.ndarray, d: np.ndarray,
+                positive: int, steps: np.ndarray) -> np.ndarray:
+    """``sum_i loss_i(theta + a d)`` for every a in ``steps``; scores along the line cost no further products."""
+    if loss == MULTINOMIAL:
+        s0, ds = (z @ v.reshape(-1, z.shape[1]).T for v in (theta, d))
+        rows = np.arange(len(y))
+
+        def value(a):
+            s = s0 + a * ds
+            top = s.max(axis=1)
+            return float(np.sum(np.log(np.exp(s - top[:, None]).sum(axis=1)) + top - s[rows, y]))
+        return np.array([value(a) for a in steps])
+    t = np.where(y == positive, 1.0, -1.0)
+    m0, dm = t * (z @ theta), t * (z @ d)
+    return np.array([float(_margin_loss(loss, m0 + a * dm, 0.0)[0].sum()) for a in steps])
+
+
 def penalty_mask(q: int, width: int, penalise_intercept: bool) -> np.ndarray:
     """1 for penalised parameters, 0 for intercepts left free, in row layout."""
     mask = np.ones(q)

@@ -22,9 +22,9 @@ from marginflow.functions.json_tokens import tokenize
 
 FEATURE_PREFIX = "feature-"
 # A feature key: 'feature-' followed by decimal digits.
-FEATURE_KEY = r"^feature-[0-9]+$"
+FEATURE_KEY = r"^feature-[0-9]+\z"
 # The canonical spelling of feature number i, without leading zeros.
-CANONICAL_FEATURE_KEY = r"^feature-(0|[1-9][0-9]*)$"
+CANONICAL_FEATURE_KEY = r"^feature-(0|[1-9][0-9]*)\z"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 

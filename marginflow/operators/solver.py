@@ -4,15 +4,10 @@ Each problem is one (w, b) row of a one-vs-rest or binomial model, or the
 whole weight matrix of a multinomial model.  The solver only needs, for a
 set of parameter vectors, the summed data statistics of
 :func:`marginflow.functions.objectives.data_stats`; where they come from is
-up to the caller:
+up to the caller: for batches and stream windows, they are computed on the
+group's rows inside one task.
 
-* per batch, inside one pandas task, they are computed on the batch's rows;
-* per feed, they are summed by a Spark job over all partitions (see
-  :mod:`marginflow.operators.training`), and the solver only ever holds
-  parameter-sized vectors.
-
-All problems advance together, so a whole-table fit makes one pass over the
-data per Newton iteration for every feed and class at once.  Steps are
+All problems of a group advance together.  Steps are
 Newton directions with Armijo backtracking.  Non-smooth terms (hinge loss,
 L1 penalty) are solved along a decreasing smoothing schedule, each stage
 warm-started from the previous one.
@@ -106,24 +101,9 @@ def _total(p: Problem, theta: np.ndarray, stats: np.ndarray, smooth: float):
     return f, g, h
 
 
-# Step lengths tried together in one distributed evaluation: a and a/2.
-DISTRIBUTED_TRIALS = 2
-
-
-def _trial_key(key: Hashable, j: int) -> tuple:
-    return (key if isinstance(key, tuple) else (key,)) + (j,)
-
-
-def minimise(problems: dict[Hashable, Problem], evaluate: Evaluate,
-             trials: int = 1) -> dict[Hashable, Problem]:
+def minimise(problems: dict[Hashable, Problem], evaluate: Evaluate) -> dict[Hashable, Problem]:
     """Minimise every problem; ``evaluate`` maps {key: (problem, theta, smooth)} to data stats.
 
-    With ``trials`` above 1 the backtracking line search sends that many
-    step lengths at once, so a distributed ``evaluate`` usually makes one
-    pass over the data per Newton iteration; in memory, one trial at a time
-    is cheaper.  Keys passed to ``evaluate`` are the problem keys extended by
-    the trial number.
-
     Returns the same problems with ``theta``, ``objective`` (exact, with the
     unsmoothed loss and penalty), ``n_iter`` and ``converged`` set.
     """
@@ -138,11 +118,10 @@ def minimise(problems: dict[Hashable, Problem], evaluate: Evaluate,
             st = p._state
             smooth = p.schedule()[st["stage"]]
             if st["base"] is None:
-                requests[_trial_key(k, 0)] = (p, p.theta, smooth)
+                requests[k] = (p, p.theta, smooth)
             else:
                 b = st["base"]
-                for j in range(trials):
-                    requests[_trial_key(k, j)] = (p, b["theta"] + st["alpha"] * 0.5 ** j * b["d"], smooth)
+                requests[k] = (p, b["theta"] + st["alpha"] * b["d"], smooth)
         stats = evaluate(requests)
         for key in list(active):
             p = active[key]
@@ -152,26 +131,20 @@ def minimise(problems: dict[Hashable, Problem], evaluate: Evaluate,
             stalled = False
             if base is None:
                 theta = p.theta
-                f, g, h = _total(p, theta, stats[_trial_key(key, 0)], smooth)
+                f, g, h = _total(p, theta, stats[key], smooth)
             else:
                 slack = ROUNDING * max(1.0, abs(base["f"]))
-                found = None
-                for j in range(trials):
-                    a = st["alpha"] * 0.5 ** j
-                    cand = base["theta"] + a * base["d"]
-                    fc, gc, hc = _total(p, cand, stats[_trial_key(key, j)], smooth)
-                    if fc <= base["f"] + ARMIJO * a * base["gd"] + slack:
-                        found = (cand, fc, gc, hc)
-                        break
-                if found is None:
-                    st["alpha"] *= 0.5 ** trials
+                cand = base["theta"] + st["alpha"] * base["d"]
+                fc, gc, hc = _total(p, cand, stats[key], smooth)
+                if fc > base["f"] + ARMIJO * st["alpha"] * base["gd"] + slack:
+                    st["alpha"] *= 0.5
                     if st["alpha"] >= MIN_ALPHA:
                         continue
                     # No representable decrease along d: keep the base point.
                     stalled = True
                     theta, f = base["theta"], base["f"]
                 else:
-                    theta, f, g, h = found
+                    theta, f, g, h = cand, fc, gc, hc
             d = np.zeros_like(theta) if stalled else newton_direction(g, h, p.free_shift())
             gd = 0.0 if stalled else float(g @ d)
             st["base"] = {"theta": theta, "f": f, "d": d, "gd": gd}
@@ -186,8 +159,6 @@ def minimise(problems: dict[Hashable, Problem], evaluate: Evaluate,
                 step = exact_step(lambda a: pen(a) + p.c * dat(a))
                 if step > 0.0 and np.isfinite(step):
                     st["alpha"] = step
-            elif gd < 0.0 and hasattr(evaluate, "line_slopes"):
-                st["search"] = True
             st["iters"] += 1
             p.n_iter += 1
             small = (stalled
@@ -197,59 +168,16 @@ def minimise(problems: dict[Hashable, Problem], evaluate: Evaluate,
                 p.theta = theta
                 p.converged = bool(small)
                 if st["stage"] + 1 < len(p.schedule()):
-                    st.update(stage=st["stage"] + 1, base=None, alpha=1.0, iters=0, search=False)
+                    st.update(stage=st["stage"] + 1, base=None, alpha=1.0, iters=0)
                 else:
                     del active[key]
-        _grid_line_search(active, evaluate)
     _exact_objectives(problems, evaluate)
     return problems
 
 
-# Step lengths at which a distributed line search measures the slope:
-# 0 and a geometric grid from 2**-30 to 4, four points per octave.
-LINE_GRID = np.concatenate([[0.0], 2.0 ** (np.arange(-120, 9) / 4.0)])
-
-
-def _grid_line_search(active: dict, evaluate: Evaluate) -> None:
-    """Set the next step length of every problem that asked for a line search.
-
-    One evaluation returns the data slope along each direction at every
-    grid step; with the penalty slope added exactly, the step is where the
-    slope changes sign, by linear interpolation inside the bracket.  The
-    Armijo test still guards the step that results.
-    """
-    todo = {k: p for k, p in active.items() if p._state.pop("search", False)}
-    if not todo:
-        return
-    requests = {}
-    for k, p in todo.items():
-        st = p._state
-        b = st["base"]
-        requests[_trial_key(k, 0)] = (p, b["theta"], b["d"], p.schedule()[st["stage"]], LINE_GRID)
-    slopes = evaluate.line_slopes(requests)
-    for k, p in todo.items():
-        st = p._state
-        b = st["base"]
-        smooth = p.schedule()[st["stage"]]
-        mask = penalty_mask(p.size, p.width, p.penalise_intercept)
-        pen = penalty_slope(b["theta"], b["d"], mask, p.l2, p.l1, smooth)
-        total = np.array([pen(a) for a in LINE_GRID]) + p.c * slopes[_trial_key(k, 0)]
-        up = np.nonzero(total >= 0.0)[0]
-        if len(up) == 0:
-            st["alpha"] = float(LINE_GRID[-1])
-            continue
-        j = int(up[0])
-        if j == 0:
-            continue
-        a0, a1, s0, s1 = LINE_GRID[j - 1], LINE_GRID[j], total[j - 1], total[j]
-        step = a1 if s1 == s0 else a0 - s0 * (a1 - a0) / (s1 - s0)
-        if step > 0.0 and np.isfinite(step):
-            st["alpha"] = float(step)
-
-
 def _exact_objectives(problems: dict[Hashable, Problem], evaluate: Evaluate) -> None:
     """Objective at the returned parameters, with no smoothing anywhere."""
-    stats = evaluate({_trial_key(k, 0): (p, p.theta, 0.0) for k, p in problems.items()})
+    stats = evaluate({k: (p, p.theta, 0.0) for k, p in problems.items()})
     for key, p in problems.items():
         mask = penalty_mask(p.size, p.width, p.penalise_intercept)
-        p.objective = exact_penalty(p.theta, mask, p.l2, p.l1) + p.c * float(stats[_trial_key(key, 0)][0])
+        p.objective = exact_penalty(p.theta, mask, p.l2, p.l1) + p.c * float(stats[key][0])

@@ -1,18 +1,10 @@
-"""Fitting linear SVMs and logistic regressions on Spark.
-
-Two forms share one solver (:mod:`marginflow.operators.solver`):
-
-* :func:`fit_batches` fits one model per (feed, batch) group with
-  ``applyInPandas``.  A group is one bounded batch, so each task holds at
-  most a batch of rows; all batches of all feeds fit in parallel after a
-  single shuffle on the batch key.  The same task scores the batch's rows
-  and returns its confusion counts, so the rows are read once.
-* :func:`fit_table` fits one model per feed over all its rows.  Every
-  Newton iteration is one Spark job: executors compute per-partition sums
-  of loss, gradient and Hessian with NumPy, Spark adds them up with a
-  partial (map-side) aggregation, and only parameter-sized vectors come
-  back.  A feed holding most of the rows is no harder than a small one,
-  because no task ever holds a feed.
+"""Fitting linear SVMs and logistic regressions on bounded groups of samples.
+
+:func:`fit_batches` fits one model per batch of a feed, or per window of a
+stream.  A task holds one group at a time; all groups fit in parallel after a
+single shuffle on their key.  The same task scores the group's rows and
+returns its confusion counts, so the rows are read once.  Models over all of a
+feed's samples are fitted in :mod:`marginflow.operators.table_fits`.
 
 Model rows follow one layout: ``classes`` are the sorted labels the model
 knows, ``coef`` has one weight row for two classes (a positive score means
@@ -26,15 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginflow.functions.objectives import (
     HINGE, LOGISTIC, MULTINOMIAL, SQUARED_HINGE, data_stats, line_slope, with_intercept)
-from marginflow.operators.solver import DISTRIBUTED_TRIALS, Problem, minimise
+from marginflow.operators.solver import Problem, minimise
 
 STATUS_OK = "ok"
 STATUS_NOT_CONVERGED = "not_converged"
@@ -96,7 +85,8 @@ def spec_for_kind(kind: str) -> ModelSpec:
     return {"svm": SVM, "logistic": LOGISTIC_L2}[kind]
 
 
-def _weights(spec: ModelSpec) -> tuple[float, float]:
+def penalty_weights(spec: ModelSpec) -> tuple[float, float]:
+    """Weights of the L2 and the L1 penalty."""
     if spec.penalty == "l2":
         return 1.0, 0.0
     if spec.penalty == "l1":
@@ -108,7 +98,7 @@ def _weights(spec: ModelSpec) -> tuple[float, float]:
 
 def problems_for(spec: ModelSpec, n_classes: int, width: int, c: float) -> list[Problem]:
     """The problems of one model: one per weight row, or one multinomial problem."""
-    l2, l1 = _weights(spec)
+    l2, l1 = penalty_weights(spec)
     common = dict(c=c, width=width, n_classes=n_classes, l2=l2, l1=l1,
                   penalise_intercept=spec.kind == "svm", max_iter=spec.max_iter)
     if spec.kind == "logistic":
@@ -270,221 +260,3 @@ def batch_weight_rows(models: DataFrame) -> DataFrame:
         F.when(F.size("classes") == 2, F.element_at("classes", 2))
          .otherwise(F.element_at("classes", F.col("row") + 1)).alias("class_label"),
         F.col("w.coef").alias("coef"), F.col("w.intercept").alias("intercept"))
-
-
-def _spark_sums(samples: DataFrame, classes: dict[int, np.ndarray], requests: dict, compute) -> dict:
-    """Sum ``compute(z, y, request)`` over the rows of each request's feed with one Spark job.
-
-    Requests are keyed by tuples whose first element is the feed id.  Each
-    partition adds up its own vectors per request; Spark then sums the
-    partial vectors per request with a map-side combined aggregation, so
-    only one vector per request reaches the Spark driver.
-    """
-    keys = list(requests)
-    jobs: dict[int, list] = {}
-    for i, k in enumerate(keys):
-        jobs.setdefault(int(k[0]), []).append((i, requests[k]))
-    feed_classes = {f: classes[f] for f in jobs}
-
-    def partial_sums(batches):
-        acc: dict[int, np.ndarray] = {}
-        for pdf in batches:
-            for fid, part in pdf.groupby("feed_id", sort=False):
-                todo = jobs.get(int(fid))
-                if not todo:
-                    continue
-                z = with_intercept(np.vstack(part["features"].to_numpy()).astype(float))
-                y = np.searchsorted(feed_classes[int(fid)], part["label"].to_numpy())
-                for i, req in todo:
-                    v = compute(z, y, req)
-                    acc[i] = acc[i] + v if i in acc else v
-        if acc:
-            yield pd.DataFrame({"problem": list(acc), "stats": list(acc.values())})
-
-    parts = (samples.where(F.col("feed_id").isin(list(jobs)))
-             .mapInPandas(partial_sums, "problem int, stats array<double>"))
-    summed = parts.groupBy("problem").agg(
-        Summarizer.sum(array_to_vector("stats")).alias("s")).collect()
-    return {keys[r["problem"]]: r["s"].toArray() for r in summed}
-
-
-def _spark_evaluate(samples: DataFrame, classes: dict[int, np.ndarray]):
-    """An evaluate function that sums data stats over ``samples`` with one Spark job.
-
-    Its ``line_slopes`` attribute gives, in one more job, the derivative of
-    the data term along a direction at many step lengths, which the solver
-    turns into a near-exact line search.
-    """
-    def stats_of(z, y, req):
-        p, theta, smooth = req
-        return data_stats(p.loss, z, y, theta, p.positive, p.n_classes, smooth)
-
-    def evaluate(requests):
-        got = _spark_sums(samples, classes, requests, stats_of)
-        return {k: got.get(k, np.zeros(1 + requests[k][0].size ** 2 + requests[k][0].size))
-                for k in requests}
-
-    def slopes_of(z, y, req):
-        p, theta, d, smooth, alphas = req
-        slope = line_slope(p.loss, z, y, theta, d, p.positive, p.n_classes, smooth)
-        return np.array([slope(a) for a in alphas])
-
-    def line_slopes(requests):
-        got = _spark_sums(samples, classes, requests, slopes_of)
-        return {k: got.get(k, np.zeros(len(requests[k][4]))) for k in requests}
-
-    evaluate.line_slopes = line_slopes
-    return evaluate
-
-
-# Rows of one feed placed together for the partition-local warm start; a
-# larger feed is split into blocks of about this many rows.
-BLOCK_ROWS = 200_000
-
-
-def blocked(samples: DataFrame, sizes: dict[int, int]) -> DataFrame:
-    """Samples repartitioned by (feed, block), each block about BLOCK_ROWS rows.
-
-    A small feed stays whole in one partition, so its local fit is already
-    the global one; a feed holding a large share of all rows is salted into
-    blocks by a hash of the whole row, its id included, so equal values spread too.
-    """
-    spark = samples.sparkSession
-    blocks = spark.createDataFrame(
-        [(f, max(1, -(-n // BLOCK_ROWS))) for f, n in sizes.items()] or [(0, 1)],
-        "feed_id long, _blocks int")
-    total = sum(max(1, -(-n // BLOCK_ROWS)) for n in sizes.values())
-    # small feeds share a partition, so that a pass over many of them isn't mostly the start of tasks
-    n_parts = min(total, max(spark.sparkContext.defaultParallelism, 2 * -(-sum(sizes.values()) // BLOCK_ROWS))) or 1
-    salt = F.pmod(F.xxhash64(*samples.columns), F.col("_blocks"))
-    return (samples.join(blocks, "feed_id")
-            .withColumn("_block", salt)
-            .repartition(n_parts, "feed_id", "_block")
-            .select("feed_id", "features", "label"))
-
-
-# Newton iterations of each partition-local fit that only seeds the global one.
-WARM_START_ITER = 200
-
-
-def warm_start(samples: DataFrame, classes: dict[int, np.ndarray], problems: dict) -> None:
-    """Seed every problem with the row-weighted mean of partition-local solutions.
-
-    Each partition fits its own rows of each feed in memory, with C scaled
-    by (feed rows / partition rows) so that the local objective stands in
-    for the global one; Spark averages the solutions weighted by their row
-    counts.  The global Newton iterations then start close to the optimum,
-    which saves passes over the data; the result is the exact global
-    optimum either way.  A partition holds a bounded number of rows, so no
-    task ever holds a whole feed.
-    """
-    if not problems:
-        return
-    keys = list(problems)
-    by_feed: dict[int, list] = {}
-    for i, k in enumerate(keys):
-        by_feed.setdefault(int(k[0]), []).append(i)
-    specs = {i: problems[k] for i, k in enumerate(keys)}
-
-    def local_fits(batches):
-        parts: dict[int, list] = {}
-        for pdf in batches:
-            for fid, part in pdf.groupby("feed_id", sort=False):
-                if int(fid) in by_feed:
-                    parts.setdefault(int(fid), []).append(part)
-        out_p, out_n, out_t = [], [], []
-        for fid, pieces in parts.items():
-            part = pd.concat(pieces)
-            z = with_intercept(np.vstack(part["features"].to_numpy()).astype(float))
-            y = np.searchsorted(classes[fid], part["label"].to_numpy())
-            share = float(len(part)) / float(part["_n_feed"].iloc[0])
-            local = {}
-            for i in by_feed[fid]:
-                p = specs[i]
-                local[i] = Problem(loss=p.loss, c=p.c / share, width=p.width, n_classes=p.n_classes,
-                                   positive=p.positive, l2=p.l2, l1=p.l1,
-                                   penalise_intercept=p.penalise_intercept,
-                                   max_iter=min(p.max_iter, WARM_START_ITER))
-            minimise(local, _local_evaluate(z, y))
-            for i, p in local.items():
-                out_p.append(i)
-                out_n.append(float(len(part)))
-                out_t.append(p.theta)
-        if out_p:
-            yield pd.DataFrame({"problem": out_p, "w": out_n, "theta": out_t})
-
-    sizes = samples.groupBy("feed_id").agg(F.count(F.lit(1)).alias("_n_feed"))
-    fits = (samples.join(sizes, "feed_id")
-            .mapInPandas(local_fits, "problem int, w double, theta array<double>"))
-    means = fits.groupBy("problem").agg(
-        Summarizer.mean(array_to_vector("theta"), F.col("w")).alias("m")).collect()
-    for r in means:
-        theta = r["m"].toArray()
-        if np.all(np.isfinite(theta)):
-            problems[keys[r["problem"]]].theta = theta
-
-
-TABLE_MODEL_SCHEMA = (
-    "feed_id long, n long, classes array<int>, coef array<array<double>>, "
-    "intercept array<double>, objective double, row_objective array<double>, n_iter int, status string")
-
-
-def fit_table(samples: DataFrame, settings: DataFrame, spec: ModelSpec) -> DataFrame:
-    """One model per feed over all of its samples.
-
-    ``samples`` holds feed_id, features and label; ``settings`` one row per
-    feed with feed_id, n_features and c_value.  Feeds with one class give
-    no model.  The samples are persisted for the iterations and released
-    afterwards; a lost executor only means its blocks are recomputed.
-    """
-    spark = samples.sparkSession
-    ids = [c for c in samples.columns if c == "obs_id"]
-    slim = samples.select("feed_id", *ids, "features", F.col("label").cast("int"))
-    # One row per feed: the feed's classes and size, combined map-side.
-    summary = slim.groupBy("feed_id").agg(
-        F.array_sort(F.collect_set("label")).alias("classes"),
-        F.count(F.lit(1)).alias("n")).collect()
-    data = blocked(slim, {int(r["feed_id"]): int(r["n"]) for r in summary}).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        cfg = {r["feed_id"]: (r["n_features"], r["c_value"])
-               for r in settings.select("feed_id", "n_features", "c_value").collect()}
-        classes, sizes, problems, layout = {}, {}, {}, {}
-        for r in summary:
-            fid = int(r["feed_id"])
-            if len(r["classes"]) < 2 or fid not in cfg:
-                continue
-            classes[fid] = np.array(r["classes"])
-            sizes[fid] = int(r["n"])
-            width, c = cfg[fid]
-            probs = problems_for(spec, len(r["classes"]), int(width), float(c))
-            layout[fid] = (int(width), len(probs))
-            for i, p in enumerate(probs):
-                problems[(fid, i)] = p
-        warm_start(data, classes, problems)
-        solved = (minimise(problems, _spark_evaluate(data, classes), trials=DISTRIBUTED_TRIALS)
-                  if problems else {})
-    finally:
-        data.unpersist()
-    rows = []
-    for fid, (width, count) in sorted(layout.items()):
-        probs = [solved[(fid, i)] for i in range(count)]
-        coef, icpt, objective = weight_rows(probs, width)
-        status = STATUS_OK if all(p.converged for p in probs) else STATUS_NOT_CONVERGED
-        per_row = ([objective] * coef.shape[0] if probs[0].loss == MULTINOMIAL
-                   else [float(p.objective) for p in probs])
-        rows.append((fid, sizes[fid], [int(v) for v in classes[fid]], coef.tolist(),
-                     icpt.tolist(), objective, per_row, max(p.n_iter for p in probs), status))
-    return spark.createDataFrame(rows, TABLE_MODEL_SCHEMA)
-
-
-def table_weight_rows(models: DataFrame) -> DataFrame:
-    """One row per feed model and weight row: class_label, coef, intercept, objective of the row."""
-    return models.select(
-        "feed_id", "classes",
-        F.posexplode(F.arrays_zip("coef", "intercept", "row_objective")).alias("row", "w")).select(
-        "feed_id",
-        F.when(F.size("classes") == 2, F.element_at("classes", 2))
-         .otherwise(F.element_at("classes", F.col("row") + 1)).alias("class_label"),
-        F.col("w.coef").alias("coef"), F.col("w.intercept").alias("intercept"),
-        F.col("w.row_objective").alias("objective"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marginflow.operators import batching, config, evaluation, metrics, samples, training
+from marginflow.operators import batching, config, evaluation, metrics, samples, table_fits, training
 from marginflow.operators.training import ModelSpec
 from marginflow.plans import preparation
 from marginflow.sources.tables import load, saved, scratch_dir
@@ -42,11 +42,11 @@ def _settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_feed_models(spark: SparkSession, data_dir: str, spec: ModelSpec) -> DataFrame:
     """One model per feed with two or more classes (classes, coef rows, intercepts)."""
-    return saved(training.fit_table(_valid(spark, data_dir), _settings(spark, data_dir), spec), "feed-models")
+    return saved(table_fits.fit_table(_valid(spark, data_dir), _settings(spark, data_dir), spec), "feed-models")
 
 
 def _weight_table(models: DataFrame, with_objective: bool = False) -> DataFrame:
-    rows = training.table_weight_rows(models)
+    rows = table_fits.table_weight_rows(models)
     cols = ["feed_id", F.col("class_label").cast("int"), "coef", "intercept"]
     return rows.select(*cols, *(["objective"] if with_objective else []))
 
@@ -81,7 +81,7 @@ def logistic_fit_penalties(spark: SparkSession, data_dir: str, penalty: str = "e
     spec = ModelSpec(kind="logistic", loss=training.LOGISTIC, penalty=penalty,
                      l1_ratio=l1_ratio, max_iter=max_iter)
     models = fit_feed_models(spark, data_dir, spec)
-    return (training.table_weight_rows(models)
+    return (table_fits.table_weight_rows(models)
             .join(models.select("feed_id", "status", "n_iter"), "feed_id")
             .select("feed_id", F.col("class_label").cast("int"), "coef", "intercept",
                     "objective", "status", "n_iter",
@@ -100,7 +100,7 @@ def train_eval_table(spark: SparkSession, data_dir: str, spec: ModelSpec) -> Dat
     Feeds with one class get status 'single_class' and zeros.
     """
     valid = _valid(spark, data_dir)
-    models = training.fit_table(valid, _settings(spark, data_dir), spec)
+    models = table_fits.fit_table(valid, _settings(spark, data_dir), spec)
     counts = metrics.confusion_counts(scored_training_rows(valid, models), ["feed_id"])
     fitted = metrics.weighted_metrics(counts, ["feed_id"]).withColumn("status", F.lit("ok"))
     sizes = valid.groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_all"),
@@ -203,7 +203,7 @@ def cross_validate(shuffled: DataFrame, settings: DataFrame, spec: ModelSpec, st
                         F.array(F.lit(0.0)).alias("intercept"), F.explode(F.array(*map(F.lit, strengths))).alias("c_value")))
     models = constant
     for c in strengths:
-        fitted = training.fit_table(seen, widths.withColumn("c_value", F.lit(c)), spec)
+        fitted = table_fits.fit_table(seen, widths.withColumn("c_value", F.lit(c)), spec)
         models = models.unionByName(fitted.select("feed_id", "classes", "coef", "intercept", F.lit(c).alias("c_value")))
     scored = evaluation.score_samples(rows.withColumn("feed_id", model_key), models, carry=("c_value",))
     keys = ["feed_id", "c_value"]
@@ -231,7 +231,7 @@ def train_feed_models(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = []
     for kind in config.SUPPORTED_KINDS:
         settings = cfg.where(F.col("kind") == kind)
-        fits.append(training.fit_table(valid.join(settings, "feed_id", "left_semi"), settings, training.spec_for_kind(kind))
+        fits.append(table_fits.fit_table(valid.join(settings, "feed_id", "left_semi"), settings, training.spec_for_kind(kind))
                     .select("feed_id", "coef", "intercept"))
     fitted = fits[0].unionByName(fits[1])
     summary = valid.groupBy("feed_id").agg(

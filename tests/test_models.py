@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from marginflow.functions import objectives as O
-from marginflow.operators import training
+from marginflow.operators import table_fits, training
 from marginflow.plans import model_jobs
 
 RNG = np.random.default_rng(7)
@@ -77,17 +77,44 @@ def test_single_class_guard():
     assert res["status"] == "single_class" and res["accuracy"] == 0.0 and res["confusion"] == []
 
 
-def test_table_fit_equals_in_memory_fit(spark):
-    x, y = blobs(n=300)
-    rows = [(5, [float(v) for v in xi], int(yi)) for xi, yi in zip(x, y)]
+def table_fit(spark, x, y, spec, c=0.5):
+    rows = [(5, [float(v) for v in xi], int(yi)) for xi, yi in zip(x, y)] + [(6, [1.0, 2.0, 3.0], 1)]
     samples = spark.createDataFrame(rows, "feed_id long, features array<double>, label int").repartition(4)
-    settings = spark.createDataFrame([(5, 3, 0.5)], "feed_id long, n_features int, c_value double")
-    for spec in (training.SVM, training.SVM_HINGE, training.SVM_L1, training.LOGISTIC_L2):
-        table = training.fit_table(samples, settings, spec).first()
-        local = training.fit_one(x, y, spec, 0.5)
-        scale = max(1.0, np.abs(np.array(local["coef"])).max())
-        assert np.allclose(table["coef"], local["coef"], atol=1e-6 * scale)
-        assert np.allclose(table["intercept"], local["intercept"], atol=1e-6 * scale)
+    settings = spark.createDataFrame([(5, 3, c), (6, 3, c)], "feed_id long, n_features int, c_value double")
+    fitted = table_fits.fit_table(samples, settings, spec).collect()
+    assert [r.feed_id for r in fitted] == [5]   # the other feed has one class only
+    return fitted[0]
+
+
+@pytest.mark.parametrize("spec,tolerance", [(training.SVM, 1e-6), (training.SVM_HINGE, 1e-3), (training.SVM_L1, 1e-6), (training.LOGISTIC_L2, 1e-6)])
+def test_table_fit_equals_in_memory_fit(spark, spec, tolerance):
+    x, y = blobs(n=300)
+    x[:, 1] *= 1000   # another unit
+    table, local = table_fit(spark, x, y, spec), training.fit_one(x, y, spec, 0.5)
+    assert table["status"] == "ok" and table["objective"] <= local["objective"] * (1 + 1e-5)
+    for t, l in zip(table["coef"], local["coef"]):
+        assert np.allclose(t, l, atol=tolerance * np.abs(l).max())
+    if spec.kind == "svm":   # the reported gap bounds the distance to the optimum
+        assert all(-1e-9 * o <= g <= 1e-4 * o for g, o in zip(table["row_gap"], table["row_objective"]))
+
+
+@pytest.mark.parametrize("penalty,l1_ratio", [("l1", 1.0), ("elasticnet", 0.5), ("none", 0.0)])
+def test_penalised_logistic_fit_is_a_minimum_with_true_zeros(spark, penalty, l1_ratio):
+    x, y = blobs(n=300, scale=1.0)
+    x[:, 2] = RNG.normal(size=300) * 1e-3   # says nothing about the class
+    found = table_fit(spark, x, y, training.ModelSpec(kind="logistic", loss="logistic", penalty=penalty, l1_ratio=l1_ratio), 0.1)
+    weights = np.hstack([found["coef"], np.array(found["intercept"])[:, None]])
+    l2, l1 = {"none": (0, 0)}.get(penalty, (1 - l1_ratio, l1_ratio))
+
+    def height(w):
+        s = np.hstack([x, np.ones((300, 1))]) @ w.T
+        loss = np.log(np.exp(s).sum(1)) - s[np.arange(300), np.searchsorted(found["classes"], y)]
+        return 0.1 * loss.sum() + 0.5 * l2 * np.sum(w[:, :3] ** 2) + l1 * np.abs(w[:, :3]).sum()
+
+    assert found["status"] == "ok" and found["n_iter"] <= 25
+    assert height(weights) == pytest.approx(found["objective"], rel=1e-9)
+    assert all(height(weights + RNG.normal(0, 1e-3, weights.shape)) >= height(weights) for _ in range(200))
+    assert (penalty == "none") == bool(np.all(weights[:, 2] != 0))
 
 
 def test_cross_validation_predicts_unseen_folds(spark):
