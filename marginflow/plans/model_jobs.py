@@ -201,10 +201,9 @@ def cross_validate(shuffled: DataFrame, settings: DataFrame, spec: ModelSpec, st
                 .join(widths, "feed_id")
                 .select("feed_id", "classes", F.array(F.array_repeat(F.lit(0.0), F.col("n_features"))).alias("coef"),
                         F.array(F.lit(0.0)).alias("intercept"), F.explode(F.array(*map(F.lit, strengths))).alias("c_value")))
-    models = constant
-    for c in strengths:
-        fitted = table_fits.fit_table(seen, widths.withColumn("c_value", F.lit(c)), spec)
-        models = models.unionByName(fitted.select("feed_id", "classes", "coef", "intercept", F.lit(c).alias("c_value")))
+    every_c = F.explode(F.array(*map(F.lit, strengths))).alias("c_value")
+    fitted = table_fits.fit_table(seen, widths.select("feed_id", every_c), spec)
+    models = constant.unionByName(fitted.select("feed_id", "classes", "coef", "intercept", "c_value"))
     scored = evaluation.score_samples(rows.withColumn("feed_id", model_key), models, carry=("c_value",))
     keys = ["feed_id", "c_value"]
     counts = metrics.confusion_counts(scored.withColumn("feed_id", F.expr(f"(feed_id - fold) div {folds}")), keys)

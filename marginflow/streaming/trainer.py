@@ -124,8 +124,12 @@ def follow(spark: SparkSession, lines_dir: str, handler: Callable[[DataFrame, in
         # folder for that one name.
         reader = reader.option("pathGlobFilter", os.path.basename(folder))
         folder = os.path.dirname(folder)
-    writer = (reader.parquet(folder).writeStream.foreachBatch(handler)
-              .option("checkpointLocation", checkpoint_dir))
+    return attach(reader.parquet(folder), handler, checkpoint_dir, interval_s)
+
+
+def attach(lines: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint_dir: str, interval_s: float | None = None) -> StreamingQuery:
+    """Pass a stream to ``handler``, every ``interval_s`` seconds or, without that, until all that is there now is done."""
+    writer = lines.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
     writer = (writer.trigger(processingTime=f"{interval_s} seconds") if interval_s
               else writer.trigger(availableNow=True))
     return writer.start()
