@@ -33,6 +33,8 @@ RECORD = 10 + len(AROUND) + 8
 CHUNK_BYTES = 1 << 19
 #: Text bytes whose anchors one shard takes, about a tenth as many.
 SHARD_BYTES = 8 << 20
+#: Parts in which a task settles its shard, one after another, as each needs several times its own size.
+PARTS = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 CHECK = np.uint64(0xD6E8FEB86659FD93)
 NO_ID = np.iinfo(np.int64).max
@@ -123,7 +125,7 @@ class Anchors:
         distinct, number = np.unique(as_keys(whole), return_inverse=True)
         least = np.full(len(distinct), NO_ID)
         np.minimum.at(least, number, ids[self.doc[chosen]])
-        return distinct.view(np.uint8).reshape(len(distinct), -1), number, least
+        return distinct.view(np.uint8).reshape(len(distinct), RECORD), number, least
 
 
 def as_keys(rows: np.ndarray) -> np.ndarray:
@@ -137,7 +139,7 @@ def settle(records: np.ndarray, ids: np.ndarray) -> np.ndarray:
     distinct, number = np.unique(as_keys(records), return_inverse=True)
     least = np.full(len(distinct), NO_ID)
     np.minimum.at(least, number, ids)
-    rows = distinct.view(np.uint8).reshape(len(distinct), -1)
+    rows = distinct.view(np.uint8).reshape(len(distinct), RECORD)
     out = np.where(ids > least[number], (1 << SPREAD) - 1, 0)
     # the same anchor in other surroundings: the suffixes within are sorted, equal neighbours share a window
     hashes = as_keys(rows[:, :8])
@@ -233,7 +235,13 @@ def find_repeats(docs: DataFrame, carried: tuple[str, ...] = (), as_text: bool =
         ids = [np.frombuffer(pa.decompress(x, n * 8, "zstd"), np.int64) for x, n in zip(table["ids"].to_pylist(), sizes, strict=True)]
         records = [np.frombuffer(pa.decompress(x, n * RECORD, "zstd"), np.uint8).reshape(-1, RECORD)
                    for x, n in zip(table["records"].to_pylist(), sizes, strict=True)]
-        verdicts = np.split(settle(np.concatenate(records), np.concatenate(ids)).astype("<u4"), np.cumsum(sizes)[:-1])
+        records, ids = np.concatenate(records), np.concatenate(ids)
+        found = np.zeros(len(ids), "<u4")
+        for part in range(PARTS):   # equal anchors are in one part
+            own = np.flatnonzero(records[:, 7] % PARTS == part)
+            if len(own):
+                found[own] = settle(records[own], ids[own])
+        verdicts = np.split(found, np.cumsum(sizes)[:-1])
         return pa.table({"chunk": table["chunk"], "shard": table["shard"], "verdicts": pa.array([v.tobytes() for v in verdicts], pa.binary())})
 
     verdicts = (marked.mapInArrow(list_records, "shard long, chunk long, records binary, ids binary, n long")

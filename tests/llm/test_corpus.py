@@ -119,3 +119,10 @@ def test_different_anchors_with_one_hash_are_not_taken_for_a_repeat():
             assert settle(records, np.array([0, 1])).tolist() == [0, 0]
             compared += 1
     assert compared
+
+
+def test_a_chunk_without_shared_anchors_has_no_records():
+    data = np.frombuffer(bytes(range(97, 123)) * 4, np.uint8)
+    anchors = Anchors(data, np.array([0, len(data)]))
+    records, number, least = anchors.records(np.zeros(0, np.int64), np.array([1]))
+    assert (len(records), len(number), len(least)) == (0, 0, 0) and len(settle(records, least)) == 0
