@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginflow.llm.pieces import encoder
-from marginflow.llm.texts import ragged, stored, text_slices
+from marginflow.llm.texts import ragged, stored, text_bytes, text_slices
 
 #: The longest code in bits; the reader's table has 2 ** MAX_BITS entries.
 MAX_BITS = 16
@@ -122,10 +122,10 @@ def id_counts(tokens: DataFrame) -> dict[int, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-                found[:len(total)] += total
-                total = found
+            data, _ = text_bytes(batch.column("ids"))
+            found = np.bincount(np.frombuffer(data.tobytes(), "<u4"), minlength=len(total))
+            found[:len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
