@@ -24,7 +24,7 @@ from marginflow.llm.texts import stored, text_slices
 from marginflow.llm.words import blobs, dealt, in_order, lists, mixed, split_words, unblobbed, with_answers
 
 #: Tokens of a block, and distinct n-grams that blocks send to one part of a table, about.
-BLOCK_TOKENS = 3 << 19
+BLOCK_TOKENS = 5 << 18
 TABLE_KEYS = 1 << 21
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
