@@ -3,7 +3,7 @@
 Every document is measured once.  Rule failures are added up by host, each
 host's failure rates are shrunk towards the rate of all hosts with a beta prior
 that is estimated from the hosts themselves, and documents of hosts that fail
-almost always are dropped with them.
+often, and far more often than all others, are dropped with them.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ RULES = {
 }
 #: The rules that drop a document by themselves.
 BASE_RULES = ("short", "repetitive")
-#: A host is dropped if the shrunk failure rate of a rule exceeds this.
-MAX_HOST_RATE = 0.9
+#: A host is dropped if the shrunk failure rate of a rule exceeds this and, that many times over, the rate of all other hosts.
+MAX_HOST_RATE = 0.3
+TIMES_OTHERS = 3.0
 
 
 def measure(text: str) -> tuple[int, int, int, int, int, int]:
@@ -66,21 +67,26 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def host_verdicts(scores: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFrame:
-    """Per host and in columns named after the rules: the shrunk failure rates, and ``host_dropped``."""
+    """Per host and in columns named after the rules: the shrunk failure rates, and ``host_dropped``.
+
+    A rule that fails everywhere says nothing about a host, so its documents are then judged one by one.
+    """
     hosts = scores.where("host is not null").groupBy("host").agg(
         F.count("*").alias("n"), *[F.sum(F.expr(f"int({test})")).alias(rule) for rule, test in RULES.items()])
     hosts = stored(hosts, "host-failures")
     moments = hosts.agg(F.sum("n").alias("n"), F.count("*").alias("hosts"), *[
         x for rule in RULES for x in (F.sum(rule).alias(rule), F.var_pop(F.col(rule) / F.col("n")).alias(f"{rule}_var"))]).first()
-    rates = []
+    rates, bad = [], []
     for rule in RULES:
         mean = (moments[rule] or 0) / (moments["n"] or 1)
         # hosts that differ little tell much about each other: the prior then counts as many documents
         spread = max(moments[f"{rule}_var"] or 0.0, 1e-6)
-        weight = min(max(mean * (1 - mean) / spread - 1, 2.0), 1000.0)
-        rates.append(((F.col(rule) + mean * weight) / (F.col("n") + weight)).alias(rule))
-    shrunk = hosts.select("host", *rates)
-    return shrunk.withColumn("host_dropped", F.greatest(*RULES) > max_rate)
+        weight = min(max(mean * (1 - mean) / spread - 1, 10.0), 1000.0)
+        rate = (F.col(rule) + mean * weight) / (F.col("n") + weight)
+        others = ((moments[rule] or 0) - F.col(rule)) / F.greatest((moments["n"] or 0) - F.col("n"), F.lit(1))
+        rates.append(rate.alias(rule))
+        bad.append(rate > F.greatest(F.lit(max_rate), TIMES_OTHERS * others))
+    return hosts.select("host", *rates, F.array_contains(F.array(*bad), True).alias("host_dropped"))
 
 
 def judge_quality(docs: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFrame:

@@ -91,27 +91,35 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("language_accepted").alias("accepted"))
 
 
+#: The language most pages below an address suffix of a country are in; suffixes of several languages tell nothing.
+SUFFIX_LANGUAGES = {
+    "ar": "es", "at": "de", "au": "en", "br": "pt", "cl": "es", "cn": "zh", "co": "es", "cz": "cs", "de": "de", "dk": "da", "es": "es",
+    "fi": "fi", "fr": "fr", "gr": "el", "hu": "hu", "ie": "en", "it": "it", "jp": "ja", "kr": "ko", "mx": "es", "nl": "nl", "no": "no",
+    "nz": "en", "pl": "pl", "pt": "pt", "ro": "ro", "ru": "ru", "se": "sv", "tr": "tr", "ua": "uk", "uk": "en", "us": "en",
+}
+
+
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every raw page by its text, its markup, its address and its host."""
     model = language_id.fit_language_model(load(spark, data_dir, "documents"))
     host = url_rules.url_host(F.col("url"))
+    usual = F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair])
     text = F.regexp_replace("html", r"(?s)<(script|style).*?</\1>|<[^>]*>", " ")
     pages = load(spark, data_dir, "pages").select("page_id", "html", "url")
     found = language_id.identify_languages(
         pages, model, text, host=F.nullif(host, F.lit("")), parent=F.nullif(F.substring_index(host, ".", -2), F.lit("")),
         declared=F.nullif(F.regexp_extract("html", r'(?i)<html[^>]*\slang="?([a-z]+)', 1), F.lit("")),
-        suffix=F.substring_index(host, ".", -1))
+        suffix=usual[F.substring_index(host, ".", -1)])
     return found.select("page_id", F.col("found_language").alias("language"), F.col("language_confidence").alias("confidence"),
                         F.col("language_accepted").alias("accepted"))
 
 
-def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard negatives of every hundredth embedding, whose labels are partly wrong, as mislabelled sources are."""
+def embedding_hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth of ``embeddings`` (vec_id, embedding, label); rows without a finite vector or a label take no part."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vector = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
-    rows = load(spark, data_dir, "embeddings").where(F.col("label").isNotNull() & finite)
-    return hard_negatives.mine_hard_negatives(rows.select("vec_id", label.alias("label"), vector.alias("vector")), F.col("vec_id") % 100 == 0)
+    rows = embeddings.where(F.col("label").isNotNull() & finite)
+    return hard_negatives.mine_hard_negatives(rows.select("vec_id", "label", vector.alias("vector")), F.col("vec_id") % 100 == 0)
 
 
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
