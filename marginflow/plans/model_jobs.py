@@ -12,18 +12,23 @@ Three families, all over the same valid samples:
 
 from __future__ import annotations
 
+import os
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginflow.operators import batching, config, evaluation, metrics, samples, table_fits, training
 from marginflow.operators.training import ModelSpec
 from marginflow.plans import preparation
-from marginflow.sources.tables import load, saved, scratch_dir
+from marginflow.sources.tables import checkpoint_root, load, saved
 
 METRICS = ["accuracy", "precision", "recall", "f1"]
 #: Regularisation strengths that cross-validation compares, and the parts it cuts each feed into.
 STRENGTHS = (0.01, 0.1, 1.0, 10.0, 100.0)
 FOLDS = 5
+MODEL_TABLE = ("feed_id long, kind string, status string, version int, classes array<int>, coef array<array<double>>, "
+               "intercept array<double>, n_train long")
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,9 +223,15 @@ def svm_cross_validate_c(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate(batching.shuffle_rows(_valid(spark, data_dir)), _settings(spark, data_dir), training.SVM)
 
 
-def train_feed_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed: fit the configured model on all valid samples as the feed's next version.
+def model_table(spark: SparkSession, data_dir: str) -> str:
+    """The lasting model table of the feeds in ``data_dir``, below the session's shared folder."""
+    return os.path.join(checkpoint_root(spark), "marginflow", f"feed-models-{zlib.crc32(os.path.abspath(data_dir).encode()):08x}")
+
 
+def train_feed_models(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Per feed: fit the configured model on all valid samples as the feed's next version, and publish it.
+
+    The models go to ``table``, by default :func:`model_table`; a second run replaces the versions of the first.
     Feeds naming an unknown model or holding one class get no weights.
     The two kinds are fitted by one job each, over the feeds of that kind.
     """
@@ -246,9 +257,22 @@ def train_feed_models(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.coalesce("_v", F.lit(0)) + 1).cast("int").alias("version"),
                     "classes", F.when(ok, F.col("coef")).alias("coef"),
                     F.when(ok, F.col("intercept")).alias("intercept"), "n_train"))
-    table = scratch_dir(spark, "model-table")
-    publish_models(models, table)
-    return spark.read.schema(models.schema).parquet(table).select(models.columns)
+    fitted_now = saved(models, "fitted-models")
+    publish_models(fitted_now, table or model_table(spark, data_dir))
+    return fitted_now
+
+
+def latest_published(spark: SparkSession, table: str) -> DataFrame:
+    """Each feed's highest version with weights in a model table."""
+    models = spark.read.schema(MODEL_TABLE).parquet(table).where("status = 'ok'")
+    newest = models.groupBy("feed_id").agg(F.max("version").alias("version"))
+    return models.join(newest, ["feed_id", "version"])
+
+
+def evaluate_published(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Held-out metrics of each feed's latest model in the model table, with the single-class guard."""
+    tests = test_samples(_holdout(spark, data_dir), _feeds(spark, data_dir))
+    return evaluate_models_on(tests, latest_published(spark, table or model_table(spark, data_dir)), single_class_guard=True)
 
 
 def publish_models(models: DataFrame, table_path: str) -> None:
@@ -357,9 +381,9 @@ def per_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_holdout_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest usable model per feed on its held-out samples; SVMs get the single-class guard."""
-    scored = _latest_scored(spark, data_dir)
     keys = ["feed_id", "model_id", "kind"]
-    counts = metrics.confusion_counts(scored, keys)
+    scored = saved(_latest_scored(spark, data_dir).select("sample_id", *keys, "label", "prediction"), "holdout-predictions")
+    counts = saved(metrics.confusion_counts(scored, keys), "holdout-confusion")
     wm = metrics.weighted_metrics(counts, keys)
     k = counts.groupBy(*keys).agg(F.count_distinct("label").alias("_k"))
     out = wm.join(k, keys)
