@@ -24,8 +24,8 @@ from marginflow.llm.texts import stored, text_slices
 from marginflow.llm.words import dealt, in_order, lists, mixed, split_words, with_answers
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
-#: Words of a block, and distinct keys that blocks send to a shard, about.
-BLOCK_WORDS = 1 << 22
+#: Words of a block, and keys that blocks send to a shard at most, about.
+BLOCK_WORDS = 1 << 21
 SHARD_KEYS = 1 << 22
 #: Numbers on either side of a tile.  A tile is counted by direct address if its pairs are at least a sixteenth of its cells.
 TILE = 1 << 10
@@ -147,10 +147,11 @@ def settle(questions: DataFrame, shards: int, least: int, key_type: str) -> Data
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``longest`` words that occur at least ``least`` times in a language, and all words per language."""
-    texts = stored(number_words(docs), "numbered-words")
+    texts = stored(number_words(docs), "numbered-words", large_rows=True)
     n_words = texts.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    distinct = texts.agg(F.sum(F.size("counts"))).first()[0] or 0
-    shards = max(docs.sparkSession.sparkContext.defaultParallelism, -(-4 * distinct // SHARD_KEYS))
+    # a block has no more distinct pairs than words
+    total = n_words.agg(F.sum("n")).first()[0] or 0
+    shards = max(docs.sparkSession.sparkContext.defaultParallelism, -(-total // SHARD_KEYS))
 
     def question(block: pa.Array, lang: pa.Array, keys: pa.Array | np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         order, numbers, cuts = dealt(hashes, shards)
@@ -203,7 +204,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
     for _ in range(1, longest):
         source = texts.select("block", "lang", "sequence", *(["words"] if words else []))
         texts = stored(with_answers(source, found, "numbers").mapInArrow(lambda batches, w=words: renumber(batches, w), "block long, lang string, sequence array<int>"),
-                       "numbered-phrases")
+                       "numbered-phrases", large_rows=True)
         words = False
         found = settle(texts.mapInArrow(ask_pairs, asked.format("long")), shards, least, "long")
         pairs = found.where("block is null").select("lang", entry).select(

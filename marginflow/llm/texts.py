@@ -44,8 +44,15 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back: computed once, safe from lost executors."""
+def stored(df: DataFrame, purpose: str, large_rows: bool = False) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back: computed once, safe from lost executors.
+
+    Parquet holds at least 100 rows in memory before it looks at their size.  With ``large_rows``, for rows of megabytes
+    such as blocks of texts, each row is written and read by itself, however many a task has.
+    """
     path = scratch_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    writer = df.write.option("compression", "zstd")
+    if large_rows:
+        writer = writer.option("parquet.block.row.count.limit", 1)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,10 +6,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from marginflow.llm import hard_negatives, katz, phrases
+from marginflow.llm.texts import stored
 
 
 def plain_hard_negatives(rows, is_anchor):
@@ -89,6 +91,11 @@ def test_phrases_match_a_plain_version(spark):
     assert phrases.mine_phrases(table.limit(0)).count() == 0
 
 
+def test_large_rows_are_held_one_at_a_time(spark):
+    [file] = stored(spark.range(0, 5, 1, 1), "numbers", large_rows=True).inputFiles()
+    assert pq.ParquetFile(file.removeprefix("file://")).num_row_groups == 5
+
+
 def test_pairs_in_tiles_and_outside_count_alike(monkeypatch):
     rng = np.random.default_rng(2)
     sequence = np.minimum(rng.geometric(0.01, 200_000), 5000) * 7 - 8
