@@ -169,7 +169,7 @@ def score_texts(docs: DataFrame, trains: Column, order: int = 2) -> DataFrame:
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
                        F.coalesce(trains, F.lit(False)).alias("trains"), F.col("text").cast("string").alias("text"))
-    blocks = stored(number_tokens(rows), "numbered-tokens")
+    blocks = stored(number_tokens(rows), "numbered-tokens", large_rows=True)
     n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     tables = max(docs.sparkSession.sparkContext.defaultParallelism, -(-n_tokens // TABLE_KEYS))
 
@@ -224,7 +224,7 @@ def score_texts(docs: DataFrame, trains: Column, order: int = 2) -> DataFrame:
 
     known = with_answers(blocks, counted, "totals")
     for size in range(2, order + 1):
-        known = stored(known, "tokens-with-counts")
+        known = stored(known, "tokens-with-counts", large_rows=True)
         asked = known.mapInArrow(partial(ask_weights, size=size), "block long, shard int, keys binary, count binary, lost binary, lower binary")
         weights = asked.groupBy("shard").applyInArrow(weigh_histories, "block long, shard int, whole binary, weight binary")
         found = with_answers(known.select("block"), weights, "whole", "weight").withColumnRenamed("answers", f"weights_{size}")
