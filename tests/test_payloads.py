@@ -1,5 +1,8 @@
 import json
 
+import pyarrow as pa
+
+from marginflow.functions import json_tokens
 from marginflow.functions.json_tokens import tokenize_line
 from marginflow.operators import payloads
 from marginflow.plans import preparation
@@ -21,6 +24,15 @@ def test_tokenizer_line_rules():
     assert status == "object" and n == 2 and members[0]["is_record"] and not members[1]["is_record"]
 
 
+def test_batches_are_parsed_in_slices_of_bounded_size():
+    lines = ["x" * 300_000, None, "y" * 900_000, "", "z"] * 3
+    parts = [p.column("value").to_pylist() for p in json_tokens._slices(pa.record_batch([pa.array(lines)], ["value"]), "value")]
+    assert [line for p in parts for line in p] == lines
+    for part in parts:
+        sizes = [len(line or "") for line in part]
+        assert sum(sizes) - max(sizes) < json_tokens.SLICE_BYTES
+
+
 def test_record_rules(spark):
     lines = [  # made-up payload lines for the test
         (1, 7, None, '{"0": {"feature-1": 2, "feature-0": 1.5, "label": 1, "note": "x"}}'),
