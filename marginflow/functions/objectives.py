@@ -57,6 +57,15 @@ def _margin_loss(loss: str, m: np.ndarray, smooth: float):
     raise ValueError(f"unknown loss {loss!r}")
 
 
+def _margin_slope(loss: str, m: np.ndarray, smooth: float) -> np.ndarray:
+    """The first derivative alone, as searches along a line need it many times."""
+    if loss == SQUARED_HINGE:
+        return -2.0 * np.maximum(0.0, 1.0 - m)
+    if loss == LOGISTIC:
+        return 0.5 * (np.tanh(m / 2.0) - 1.0)
+    return _margin_loss(loss, m, smooth)[1]
+
+
 def data_stats(loss: str, z: np.ndarray, y: np.ndarray, theta: np.ndarray,
                positive: int, n_classes: int, smooth: float = 0.0) -> np.ndarray:
     """Value, gradient and Hessian of ``sum_i loss_i`` over the rows ``z``.
@@ -163,8 +172,8 @@ def newton_direction(g: np.ndarray, h: np.ndarray, free_shift: np.ndarray | None
     a = h.copy()
     if free_shift is not None:
         a += np.outer(free_shift, free_shift)
-    scale = max(1.0, float(np.max(np.abs(np.diag(a)))))
-    a[np.diag_indices_from(a)] += 1e-13 * scale
+    diagonal = np.einsum("ii->i", a)
+    diagonal += 1e-13 * max(1.0, float(np.abs(diagonal).max()))
     try:
         return np.linalg.solve(a, -g)
     except np.linalg.LinAlgError:
@@ -195,8 +204,7 @@ def line_slope(loss: str, z: np.ndarray, y: np.ndarray, theta: np.ndarray, d: np
     dm = t * (z @ d)
 
     def slope(a):
-        _, d1, _ = _margin_loss(loss, m0 + a * dm, smooth)
-        return float(d1 @ dm)
+        return float(_margin_slope(loss, m0 + a * dm, smooth) @ dm)
     return slope
 
 

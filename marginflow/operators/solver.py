@@ -97,7 +97,7 @@ def _total(p: Problem, theta: np.ndarray, stats: np.ndarray, smooth: float):
     f = f_pen + p.c * stats[0]
     g = g_pen + p.c * stats[1:1 + q]
     h = p.c * stats[1 + q:].reshape(q, q)
-    h[np.diag_indices_from(h)] += h_pen
+    np.einsum("ii->i", h)[:] += h_pen
     return f, g, h
 
 
