@@ -45,7 +45,7 @@ def _hinge_pieces(m: np.ndarray, smooth: float):
     return val, d1, d2
 
 
-def _margin_loss(loss: str, m: np.ndarray, smooth: float):
+def margin_loss(loss: str, m: np.ndarray, smooth: float):
     if loss == SQUARED_HINGE:
         gap = np.maximum(0.0, 1.0 - m)
         return gap * gap, -2.0 * gap, np.where(m < 1.0, 2.0, 0.0)
@@ -57,13 +57,19 @@ def _margin_loss(loss: str, m: np.ndarray, smooth: float):
     raise ValueError(f"unknown loss {loss!r}")
 
 
-def _margin_slope(loss: str, m: np.ndarray, smooth: float) -> np.ndarray:
+def margin_slopes(loss: str, m: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and second derivative of a smooth loss."""
+    first = margin_slope(loss, m, 0.0)
+    return first, (first < 0.0) * 2.0 if loss == SQUARED_HINGE else -first * (1.0 + first)
+
+
+def margin_slope(loss: str, m: np.ndarray, smooth: float) -> np.ndarray:
     """The first derivative alone, as searches along a line need it many times."""
     if loss == SQUARED_HINGE:
         return -2.0 * np.maximum(0.0, 1.0 - m)
     if loss == LOGISTIC:
         return 0.5 * (np.tanh(m / 2.0) - 1.0)
-    return _margin_loss(loss, m, smooth)[1]
+    return margin_loss(loss, m, smooth)[1]
 
 
 def data_stats(loss: str, z: np.ndarray, y: np.ndarray, theta: np.ndarray,
@@ -104,7 +110,7 @@ def data_stats(loss: str, z: np.ndarray, y: np.ndarray, theta: np.ndarray,
         return np.concatenate([[f], g, h.reshape(-1)])
     t = np.where(y == positive, 1.0, -1.0)
     m = t * (z @ theta)
-    val, d1, d2 = _margin_loss(loss, m, smooth)
+    val, d1, d2 = margin_loss(loss, m, smooth)
     g = z.T @ (d1 * t)
     h = z.T @ (z * d2[:, None])
     return np.concatenate([[float(val.sum())], g, h.reshape(-1)])
@@ -124,7 +130,7 @@ def line_values(loss: str, z: np.ndarray, y: np.ndarray, theta: np.ndarray, d: n
         return np.array([value(a) for a in steps])
     t = np.where(y == positive, 1.0, -1.0)
     m0, dm = t * (z @ theta), t * (z @ d)
-    return np.array([float(_margin_loss(loss, m0 + a * dm, 0.0)[0].sum()) for a in steps])
+    return np.array([float(margin_loss(loss, m0 + a * dm, 0.0)[0].sum()) for a in steps])
 
 
 def penalty_mask(q: int, width: int, penalise_intercept: bool) -> np.ndarray:
@@ -204,7 +210,7 @@ def line_slope(loss: str, z: np.ndarray, y: np.ndarray, theta: np.ndarray, d: np
     dm = t * (z @ d)
 
     def slope(a):
-        return float(_margin_slope(loss, m0 + a * dm, smooth) @ dm)
+        return float(margin_slope(loss, m0 + a * dm, smooth) @ dm)
     return slope
 
 

@@ -1,9 +1,9 @@
 """Fitting linear SVMs and logistic regressions on bounded groups of samples.
 
 :func:`fit_batches` fits one model per batch of a feed, or per window of a
-stream.  A task holds one group at a time; all groups fit in parallel after a
-single shuffle on their key.  The same task scores the group's rows and
-returns its confusion counts, so the rows are read once.  Models over all of a
+stream.  Groups are small, so a task fits many of them together; all tasks run
+in parallel after a single shuffle on the groups' key.  The same task scores the
+group's rows and returns its confusion counts, so the rows are read once.  Models over all of a
 feed's samples are fitted in :mod:`marginflow.operators.table_fits`.
 
 Model rows follow one layout: ``classes`` are the sorted labels the model
@@ -13,17 +13,20 @@ the larger class) and one per class for three or more.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginflow.functions.objectives import (
     HINGE, LOGISTIC, MULTINOMIAL, SQUARED_HINGE, data_stats, line_slope, with_intercept)
 from marginflow.operators.solver import Problem, minimise
+from marginflow.operators.stacked_fits import fit_stack, stacks
 
 STATUS_OK = "ok"
 STATUS_NOT_CONVERGED = "not_converged"
@@ -157,6 +160,14 @@ BATCH_MODEL_SCHEMA = (
     "intercept array<double>, objective double, n_iter int, status string, "
     "confusion array<struct<label:int,prediction:int,n:long>>, "
     "accuracy double, precision double, recall double, f1 double")
+MODEL_ARROW = pa.schema([
+    ("feed_id", pa.int64()), ("batch_id", pa.int64()), ("n", pa.int64()), ("classes", pa.list_(pa.int32())),
+    ("coef", pa.list_(pa.list_(pa.float64()))), ("intercept", pa.list_(pa.float64())), ("objective", pa.float64()),
+    ("n_iter", pa.int32()), ("status", pa.string()),
+    ("confusion", pa.list_(pa.struct([("label", pa.int32()), ("prediction", pa.int32()), ("n", pa.int64())]))),
+    *[(m, pa.float64()) for m in ("accuracy", "precision", "recall", "f1")]])
+#: Groups that a task fits together.
+GROUPS_AT_ONCE = 5000
 
 
 def confusion_scores(y: np.ndarray, pred: np.ndarray) -> tuple[float, float, float, float]:
@@ -224,6 +235,49 @@ def fit_custom(x: np.ndarray, labels: np.ndarray, model: CustomModel, c: float)
             "accuracy": acc, "precision": prec, "recall": rec, "f1": f1}
 
 
+def fit_many(features: np.ndarray, labels: np.ndarray, sizes: np.ndarray, widths: np.ndarray, c: np.ndarray, spec: ModelSpec) -> list[dict]:
+    """:func:`fit_one` for many groups at once, whose samples follow each other; ``features`` has all their numbers in a row."""
+    ends, stops = np.cumsum(sizes), np.cumsum(sizes * widths)
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((labels, group))
+    first = np.ones(len(order), bool)
+    first[1:] = (np.diff(group[order]) != 0) | (np.diff(labels[order]) != 0)
+    classes = np.split(labels[order][first], np.cumsum(np.bincount(group[order][first], minlength=len(sizes)))[:-1])
+    rank = np.cumsum(first) - 1
+    position = np.empty(len(order), int)
+    position[order] = rank - np.repeat(rank[ends - sizes], sizes)
+    known = np.array([len(k) for k in classes])
+    out: list[dict] = [{}] * len(sizes)
+    for i in np.flatnonzero(known < 2):
+        out[i] = fit_one(np.zeros((sizes[i], widths[i])), labels[ends[i] - sizes[i]:ends[i]], spec, c[i])
+    several = np.flatnonzero(known > 1)
+    for at in stacks(widths[several], known[several], sizes[several], spec.kind == "logistic"):
+        own = several[at]
+        n, width, k = sizes[own], int(widths[own[0]]), int(known[own[0]])
+        z, y = np.zeros((len(own), n.max(), width + 1)), np.full((len(own), n.max()), -1)
+        real = np.arange(n.max()) < n[:, None]
+        z[real, :width] = np.concatenate([features[stops[i] - sizes[i] * width:stops[i]] for i in own]).reshape(-1, width)
+        z[real, width] = 1.0
+        y[real] = np.concatenate([position[ends[i] - sizes[i]:ends[i]] for i in own])
+        loss = spec.loss if spec.kind == "svm" else LOGISTIC if k == 2 else MULTINOMIAL
+        theta, objective, steps, converged = fit_stack(z, y, k, c[own], loss, 1.0, spec.kind == "svm", spec.max_iter)
+        scores = z[:, :, :-1] @ theta[:, :, :-1].transpose(0, 2, 1) + theta[:, None, :, -1]
+        pred = (scores[:, :, 0] > 0).astype(int) if k == 2 and theta.shape[1] == 1 else scores.argmax(axis=2)
+        cell = (np.arange(len(own))[:, None] * k + y) * k + pred
+        counts = np.bincount(cell[real], minlength=len(own) * k * k).reshape(-1, k, k)
+        support, guessed, hits = counts.sum(axis=2), counts.sum(axis=1), np.einsum("gaa->ga", counts)
+        scored = {"accuracy": hits, "precision": support * hits / np.maximum(guessed, 1), "recall": hits,
+                  "f1": support * 2.0 * hits / (support + guessed)}
+        scored = {name: (v.sum(axis=1) / n).tolist() for name, v in scored.items()}
+        for j, i in enumerate(own.tolist()):
+            names = classes[i].tolist()
+            out[i] = {"n": int(n[j]), "classes": names, "coef": theta[j, :, :-1].tolist(), "intercept": theta[j, :, -1].tolist(),
+                      "objective": float(objective[j]), "n_iter": int(steps[j]), "status": STATUS_OK if converged[j] else STATUS_NOT_CONVERGED,
+                      "confusion": [{"label": names[a], "prediction": names[b], "n": int(counts[j, a, b])} for a, b in np.argwhere(counts[j])],
+                      **{name: v[j] for name, v in scored.items()}}
+    return out
+
+
 def fit_batches(rows: DataFrame, spec: ModelSpec | CustomModel, group_cols=("feed_id", "batch_id")) -> DataFrame:
     """One model per group of ``rows`` (feed_id, batch key, features, label, c_value).
 
@@ -232,6 +286,10 @@ def fit_batches(rows: DataFrame, spec: ModelSpec | CustomModel, group_cols=("fee
     Only the needed columns enter the Python workers.
     """
     feed_col, batch_col = group_cols
+    slim = rows.select(F.col(feed_col), F.col(batch_col), "features",
+                       F.col("label").cast("int"), F.col("c_value").cast("double"))
+    if isinstance(spec, ModelSpec) and spec.loss != HINGE and spec.penalty == "l2":
+        return _fit_together(slim.withColumnsRenamed({feed_col: "feed_id", batch_col: "batch_id"}), spec)
     fit = fit_custom if isinstance(spec, CustomModel) else fit_one
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -242,11 +300,29 @@ def fit_batches(rows: DataFrame, spec: ModelSpec | CustomModel, group_cols=("fee
         res["batch_id"] = int(pdf[batch_col].iloc[0])
         return pd.DataFrame([res])
 
-    slim = rows.select(F.col(feed_col), F.col(batch_col), "features",
-                       F.col("label").cast("int"), F.col("c_value").cast("double"))
     return slim.groupBy(feed_col, batch_col).applyInPandas(fit_group, BATCH_MODEL_SCHEMA)
 
 
+def _fit_together(rows: DataFrame, spec: ModelSpec) -> DataFrame:
+    """:func:`fit_batches` for models that can be fitted many at a time: each group becomes one row first."""
+    groups = rows.groupBy("feed_id", "batch_id").agg(
+        F.first("c_value").alias("c_value"), F.collect_list(F.struct("features", "label")).alias("samples"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, GROUPS_AT_ONCE) for i in range(0, batch.num_rows, GROUPS_AT_ONCE)):
+                sizes = pc.list_value_length(part.column("samples")).to_numpy()
+                features, labels = part.column("samples").flatten().flatten()
+                widths = pc.list_value_length(features).to_numpy()[np.cumsum(sizes) - sizes]
+                fits = fit_many(features.flatten().to_numpy(zero_copy_only=False), labels.to_numpy().astype(int), sizes, widths,
+                                part.column("c_value").to_numpy(), spec)
+                columns = [part.column(f.name) if f.name in ("feed_id", "batch_id") else pa.array([r[f.name] for r in fits], f.type)
+                           for f in MODEL_ARROW]
+                yield pa.RecordBatch.from_arrays(columns, schema=MODEL_ARROW)
+
+    return groups.mapInArrow(fit, BATCH_MODEL_SCHEMA)
+
+
 def batch_weight_rows(models: DataFrame) -> DataFrame:
     """One row per batch model and weight row: class_label, coef, intercept.
 

@@ -2,8 +2,8 @@
 
 Three families, all over the same valid samples:
 
-* per batch: every kept batch of every feed is fitted alone, in parallel,
-  by one grouped ``applyInPandas`` stage (each task holds one batch);
+* per batch: every kept batch of every feed gets a model of its own; tasks
+  run in parallel and fit many batches together;
 * per feed: one model per feed over all of its samples, fitted by Newton
   iterations whose sums are Spark aggregations (no task holds a feed);
 * published models: the model registry is scored on held-out samples with

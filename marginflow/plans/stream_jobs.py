@@ -2,7 +2,7 @@
 
 A micro-batch is, per feed, a tumbling window of arrival time of the feed's
 stream interval, aligned at the epoch.  Each window's accepted samples are
-fitted alone by one grouped ``applyInPandas`` stage, exactly as the
+fitted alone, though tasks fit many of them together, exactly as the
 streaming job in :mod:`marginflow.streaming.trainer` fits each closed
 window as it arrives; these functions give the same rows for a table at
 once, and the per-window summaries built on them.

@@ -5,8 +5,8 @@ one ``foreachBatch`` handler that
 
 1. decodes the new lines once; malformed lines and records go to ``quarantine``,
 2. appends the accepted samples to ``samples``, partitioned by day of arrival,
-3. fits every window that got samples on all samples it has so far, one grouped
-   ``applyInPandas`` stage, and writes ``metrics``, ``models`` and a text
+3. fits every window that got samples on all samples it has so far, in one
+   stage, and writes ``metrics``, ``models`` and a text
    ``reports`` sink for those windows.
 
 A window is a tumbling interval of ``received_at`` of the feed's

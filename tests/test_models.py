@@ -71,6 +71,37 @@ def test_binomial_logistic_gradient_vanishes():
     assert np.max(np.abs(grad)) <= 1e-6 * max(1.0, np.max(np.abs(theta)))
 
 
+@pytest.mark.parametrize("spec", [training.SVM, training.LOGISTIC_L2])
+def test_groups_fitted_together_equal_single_fits(spark, spec):
+    groups = {}
+    for i, (n, d, k) in enumerate([(20, 3, 2), (13, 3, 2), (20, 3, 4), (7, 5, 3), (40, 2, 3), (20, 3, 2), (9, 2, 1)]):
+        x, y = blobs(n, d, k)
+        groups[i % 2, i] = x, y, 0.5 + i
+    rows = [(f, b, [float(v) for v in xi], int(yi), c) for (f, b), (x, y, c) in groups.items() for xi, yi in zip(x, y)]
+    samples = spark.createDataFrame(rows, "feed_id long, batch_id long, features array<double>, label int, c_value double")
+    found = {(r.feed_id, r.batch_id): r.asDict(True) for r in training.fit_batches(samples.repartition(3), spec).collect()}
+    assert set(found) == set(groups)
+    for key, (x, y, c) in groups.items():
+        one = training.fit_one(x, y, spec, c)
+        assert all(found[key][name] == one[name] for name in ("n", "classes", "status", "confusion"))
+        for name in ("coef", "intercept", "objective", "accuracy", "precision", "recall", "f1"):
+            assert np.allclose(found[key][name], one[name], rtol=1e-6, atol=1e-9)
+
+
+def test_fitting_groups_together_takes_few_steps_for_all(monkeypatch):
+    calls = []
+    monkeypatch.setattr(np.linalg, "solve", lambda *a, solve=np.linalg.solve: calls.append(1) or solve(*a))
+    groups = [blobs(20, 3, 2) for _ in range(100)]
+    fits = training.fit_many(np.concatenate([x.ravel() for x, _ in groups]), np.concatenate([y for _, y in groups]),
+                             np.full(100, 20), np.full(100, 3), np.ones(100), training.SVM)
+    assert len(fits) == 100 and len(calls) < 100
+
+
+def test_groups_of_one_class_alone_are_guarded():
+    fits = training.fit_many(np.ones(12), np.array([1, 1, 2, 2]), np.array([2, 2]), np.array([3, 3]), np.ones(2), training.SVM)
+    assert [(f["classes"], f["status"]) for f in fits] == [([1], "single_class"), ([2], "single_class")]
+
+
 def test_single_class_guard():
     x, _ = blobs()
     res = training.fit_one(x, np.zeros(len(x), dtype=int), training.SVM, 1.0)
