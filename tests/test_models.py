@@ -183,3 +183,22 @@ def test_confusion_scores_definitions():
     assert acc == pytest.approx(0.6) and rec == pytest.approx(0.6)
     assert prec == pytest.approx((2 * 1.0 + 2 * 0.5 + 1 * 0.0) / 5)
     assert f1 == pytest.approx((2 * (2 / 3) + 2 * (4 / 6) + 0.0) / 5)
+
+
+def test_samples_are_packed_into_blocks_of_one_feed(spark):
+    rng = np.random.default_rng(3)
+    labels = {1: [0, 5], 2: [-1, 1, 4]}
+    n = table_fits.BLOCK_ROWS + 100
+    rows = [(feed, rng.normal(size=feed + 1).round(3).tolist(), int(rng.choice(labels[feed]))) for feed, size in ((1, n), (2, 50)) for _ in range(size)]
+    rows += [(3, [1.0], 0)]   # a feed without a model
+    samples = spark.createDataFrame(rows, "feed_id long, features array<double>, label int").coalesce(1)
+    scales = {1: np.array([2.0, 4.0, 1.0]), 2: np.array([1.0, 2.0, 0.5, 1.0])}
+    found, sizes = [], []
+    for r in table_fits.packed(samples, {k: np.array(v) for k, v in labels.items()}, scales).collect():
+        y = np.frombuffer(r["positions"], np.int32)
+        z = np.frombuffer(r["numbers"]).reshape(len(y), -1) * scales[r["feed_id"]]
+        assert (z[:, -1] == 1.0).all()
+        sizes.append((r["feed_id"], len(y)))
+        found += [(r["feed_id"], x[:-1].tolist(), labels[r["feed_id"]][k]) for x, k in zip(z, y)]
+    assert sorted(found) == sorted(rows[:-1])
+    assert sorted(sizes) == [(1, 100), (1, table_fits.BLOCK_ROWS), (2, 50)]
