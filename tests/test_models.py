@@ -202,3 +202,16 @@ def test_samples_are_packed_into_blocks_of_one_feed(spark):
         found += [(r["feed_id"], x[:-1].tolist(), labels[r["feed_id"]][k]) for x, k in zip(z, y)]
     assert sorted(found) == sorted(rows[:-1])
     assert sorted(sizes) == [(1, 100), (1, table_fits.BLOCK_ROWS), (2, 50)]
+
+
+def test_squared_hinge_rows_take_the_same_path_with_less_work():
+    x, y = blobs(k=2)
+    z, y = np.hstack([x / 50, np.ones((len(x), 1))]), (y > 0).astype(int)
+    fit = table_fits.problems_of(training.SVM, 1, 2, np.sqrt((x ** 2).sum(axis=0)), len(x), 1.0)[0]
+    general, short = table_fits.Rows(fit, z, y), table_fits.Rows(fit, z, y)
+    for target in (0.1, 0.01, 0.001):
+        change = RNG.normal(0, 0.1, size=len(x))
+        general.go(change, target, 0.5)
+        short.go_squared(change.copy(), target, 0.5)
+    for name in ("weight", "slack", "margin"):
+        assert np.allclose(getattr(general, name), getattr(short, name), rtol=1e-12, atol=1e-12)
