@@ -51,7 +51,7 @@ class FileReceiver:
     out_dir: str
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        parsed = payloads.parse_lines(lines.select(*COLUMNS, "value")).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = payloads.parse_lines(lines.select(*COLUMNS, "value"), every_field=False).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             records = payloads.classify_records(payloads.explode_members(parsed, COLUMNS), self.feeds)
             self._write(payloads.rejections(parsed, records, COLUMNS), "quarantine", batch_id)

@@ -31,7 +31,7 @@ class StreamScorer:
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         carry = ["line_id", "feed_id"]
-        parsed = payloads.parse_lines(lines.select(*carry, "value")).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = payloads.parse_lines(lines.select(*carry, "value"), every_field=False).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             records = payloads.classify_records(payloads.explode_members(parsed, carry), self.feeds, label_needed=False)
             self._write(payloads.rejections(parsed, records, carry), "quarantine", batch_id)

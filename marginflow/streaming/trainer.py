@@ -72,7 +72,7 @@ class WindowTrainer:
     def _store_samples(self, lines: DataFrame, batch_id: int) -> None:
         """Decode the new lines into ``samples`` and ``quarantine``."""
         carry = payloads.LINE_COLUMNS
-        parsed = payloads.parse_lines(lines.select(*carry, "value")).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = payloads.parse_lines(lines.select(*carry, "value"), every_field=False).drop("value").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             classified = payloads.classify_records(payloads.explode_members(parsed, carry), self.feeds)
             (payloads.rejections(parsed, classified, ["line_id", "feed_id"])

@@ -96,3 +96,24 @@ def test_payload_files_hold_one_line_per_batch_in_order(spark, tmp_path):
     for feed in (1, 2):
         files = sorted((tmp_path / "out" / f"feed_id={feed}").glob("*.txt"))
         assert [x for f in files for x in f.read_text().splitlines()] == ['{"0":4}', '{"0":5}', '{"0":30}', '{"0":100}']
+
+
+def test_samples_are_decoded_without_listing_every_field(spark):
+    record = ", ".join(f'"feature-{i}": {i}.5' for i in reversed(range(12)))
+    lines = [  # made-up payload lines for the test
+        (1, 7, None, f'{{"0": {{{record}, "label": 3, "note": {{"a": [1]}}}}, "1": {{{record}}}}}'),
+        (2, 7, None, '{"0": {"feature-0": true, "feature-1": 1, "label": 1}, "1": {"feature-0": 1, "feature-99999999999999999999": 1, "label": 1}}'),
+        (3, 8, None, '{"0": {"feature-0": 1, "feature-1": %s, "label": 1}, "1": {"feature-0": -2, "feature-1": 1e3, "label": 9999999999}}' % ("9" * 500)),
+    ]
+    parsed = payloads.parse_lines(spark.createDataFrame(lines, LINE_SCHEMA), every_field=False)
+    members = payloads.explode_members(parsed, ["line_id", "feed_id"])
+    assert "fields" not in members.columns
+    feeds = spark.createDataFrame([(7, 12), (8, 2)], FEEDS)
+    got = {(r["line_id"], r["row_key"]): (r["reason"], r["features"], r["label"]) for r in payloads.classify_records(members, feeds).collect()}
+    assert got == {(1, "0"): (None, [i + 0.5 for i in range(12)], 3), (1, "1"): ("label_missing", None, None),
+                   (2, "0"): ("feature_keys", None, None), (2, "1"): ("feature_keys", None, None),
+                   (3, "0"): ("feature_value", None, None), (3, "1"): ("label_invalid", None, None)}
+    unlabelled = {(r["line_id"], r["row_key"]): r["features"] for r in payloads.classify_records(members, feeds, label_needed=False).where("reason is null").collect()}
+    assert unlabelled == {(1, "0"): [i + 0.5 for i in range(12)], (1, "1"): [i + 0.5 for i in range(12)], (3, "1"): [-2.0, 1000.0]}
+    narrow = payloads.classify_records(members, spark.createDataFrame([(7, 2)], FEEDS)).where("line_id = 2")
+    assert {r["row_key"]: r["reason"] for r in narrow.collect()} == {"0": "feature_value", "1": "feature_keys"}
